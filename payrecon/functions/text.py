@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def _col(c) -> Column:
@@ -42,7 +43,7 @@ def fold_text(s: str | None) -> str | None:
     return stripped.casefold()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_accents_case(values: pd.Series) -> pd.Series:
     """Vectorised wrapper of :func:`fold_text`.
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrecon.functions.text import fold_accents_case
-from payrecon.session import broadcast_if_small
 
 ACTIVE = "1"
 
@@ -19,7 +18,7 @@ def _folded_lookup(df: DataFrame, col: str, out: str) -> DataFrame:
     """Fold only the distinct values of ``col`` and join the folded text back."""
     distinct = df.select(col).where(F.col(col).isNotNull()).distinct()
     folded = distinct.select(F.col(col).alias("_raw"), fold_accents_case(F.col(col)).alias(out))
-    return df.join(broadcast_if_small(folded), df[col] == folded["_raw"], "left").drop("_raw")
+    return df.join(folded, df[col] == folded["_raw"], "left").drop("_raw")
 
 
 def resolve_branch(
@@ -55,8 +54,8 @@ def resolve_branch(
         by_alias = _folded_lookup(by_alias, "_a_key", "_a_fold").drop("_a_key").withColumnRenamed("_a_fold", "_a_key")
         probe = _folded_lookup(df, raw_col, "_raw_fold")
         probe_col = "_raw_fold"
-    by_name = broadcast_if_small(by_name)
-    by_alias = broadcast_if_small(by_alias)
+    by_name = by_name
+    by_alias = by_alias
     joined = probe.join(by_name, probe[probe_col] == by_name["_n_key"], "left").join(
         by_alias, probe[probe_col] == by_alias["_a_key"], "left"
     )
@@ -111,7 +110,7 @@ def branch_name_conflicts(orders: DataFrame, branches: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("IdSuc")).alias("IdSucs"),
     )
     return (
-        names.join(broadcast_if_small(per_key), names["SucursalOrigen"] == per_key["_key"])
+        names.join(per_key, names["SucursalOrigen"] == per_key["_key"])
         .where((F.col("PorNombre") > 1) | (F.col("PorAlias") > 1))
         .select("SucursalOrigen", "PorNombre", "PorAlias", "IdSucs")
     )

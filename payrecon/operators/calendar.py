@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrecon.functions.dates import base_date, payment_anchor, weekday_index
-from payrecon.session import broadcast_if_small
 
 
 def business_day_lookup(calendar: DataFrame) -> DataFrame:
@@ -49,7 +48,9 @@ def attach_next_business_day(
     business days on or after the anchor is added as well.
     """
     first_day = calendar.agg(F.min("Fecha")).first()[0]
-    lookup = broadcast_if_small(
+    # One row per calendar day: the planner broadcasts it, so the rows being
+    # dated are not shuffled for this join.
+    lookup = (
         business_day_lookup(calendar)
         .where(F.col("NextHabil").isNotNull())
         .select(

@@ -9,7 +9,6 @@ from payrecon.config import ReconParams
 from payrecon.functions.text import normalize_key
 from payrecon.operators.matching import PAIR_COLUMNS
 from payrecon.operators.settlements import money
-from payrecon.session import broadcast_if_small
 
 LINE_KEYS = [
     "FechaPago",
@@ -51,7 +50,10 @@ JOURNAL_COLUMNS = [
 
 DEBIT = "BANCO_CARGO"
 CREDIT = "AGREGADOR_ABONO"
-ZERO = F.lit(0).cast("decimal(18,2)")
+
+
+def _zero():
+    return F.lit(0).cast("decimal(18,2)")
 
 
 def settlement_exceptions(
@@ -155,9 +157,9 @@ def journal_lines(
         | (F.col("TipoObs") != "PENDIENTE")
         | (F.col("ImporteBancoSuc") != 0)
     )
-    acc = broadcast_if_small(select_accounts(accounts, params))
+    acc = select_accounts(accounts, params)
     legs = legs.join(acc, "Lado").join(
-        broadcast_if_small(totals), ["FechaPago", "Agregador"]
+        totals, ["FechaPago", "Agregador"]
     )
     debit = F.col("Lado") == "BANCO"
     var = F.col("VarCalc")
@@ -170,19 +172,19 @@ def journal_lines(
         "Sucursal",
         "CodigoCuenta",
         F.col("Nombre").alias("NombreCuenta"),
-        F.when(debit, F.col("ImporteBancoSuc")).otherwise(ZERO).alias("Debe"),
-        F.when(debit, ZERO).otherwise(F.col("ImporteBancoSuc")).alias("Haber"),
+        F.when(debit, F.col("ImporteBancoSuc")).otherwise(_zero()).alias("Debe"),
+        F.when(debit, _zero()).otherwise(F.col("ImporteBancoSuc")).alias("Haber"),
         "FuenteMapeo",
         F.when(debit, F.lit(DEBIT)).otherwise(F.lit(CREDIT)).alias("TipoLinea"),
         "Observacion",
         F.col("TipoObs").alias("TipoObservacion"),
         F.when(debit, F.col("ImporteBancoSuc")).alias("ImporteBancoSuc"),
         F.when(~debit, F.col("ImporteEsperadoSuc")).alias("ImporteEsperadoSuc"),
-        F.when(debit, F.when(var < 0, var).otherwise(ZERO))
-        .otherwise(F.when(var > 0, var).otherwise(ZERO))
+        F.when(debit, F.when(var < 0, var).otherwise(_zero()))
+        .otherwise(F.when(var > 0, var).otherwise(_zero()))
         .alias("VariacionSucursalReal"),
-        F.when(debit, F.when(var < 0, F.abs(var)).otherwise(ZERO))
-        .otherwise(F.when(var > 0, var).otherwise(ZERO))
+        F.when(debit, F.when(var < 0, F.abs(var)).otherwise(_zero()))
+        .otherwise(F.when(var > 0, var).otherwise(_zero()))
         .alias("VariacionAplicada"),
         "TotalBanco",
         "TotalEsperado",

@@ -172,15 +172,17 @@ def _nearest_candidates(
         F.struct(F.col("_t").alias("t"), F.col("_payload").alias("payload")).alias("_cand"),
     )
     union = probe_rows.unionByName(target_rows).withColumn("_b", _bucket(F.col("_amt"), width))
-    # Targets sort before probes of the same amount, so an equal amount is the
-    # neighbour at or below.
-    order = Window.partitionBy("FechaPago", "_b").orderBy("_amt", "_is_probe")
-    below = F.last("_cand", ignorenulls=True).over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    above = F.first("_cand", ignorenulls=True).over(
-        order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    )
+    # Both neighbours are running "last non-null" aggregates, which stream
+    # through a sorted partition in one pass: ascending for the neighbour at or
+    # below, descending for the one at or above.  Targets sort before probes of
+    # the same amount, so an equal amount is found by both.
+    running = (Window.unboundedPreceding, Window.currentRow)
+    up = Window.partitionBy("FechaPago", "_b").orderBy("_amt", "_is_probe").rowsBetween(*running)
+    down = Window.partitionBy("FechaPago", "_b").orderBy(
+        F.col("_amt").desc(), "_is_probe"
+    ).rowsBetween(*running)
+    below = F.last("_cand", ignorenulls=True).over(up)
+    above = F.last("_cand", ignorenulls=True).over(down)
     within = (
         union.select("FechaPago", "_b", "_amt", "_is_probe", below.alias("_below"), above.alias("_above"))
         .where(F.col("_is_probe") == 1)
@@ -220,18 +222,28 @@ def _mutual_best(
     Rastreo, ImporteEsperado and IdSuc ascending with nulls first.  Identical
     candidates (from repeated rows) form one pair.
     """
-    dep_rows = deposits.select(*DEPOSIT_ROW).distinct()
-    exp_rows = expected.select(*EXPECTED_ROW).distinct()
+    dep_rows = deposits.select(*DEPOSIT_ROW)
+    exp_rows = expected.select(*EXPECTED_ROW)
+
+    # Per pay date and amount, the best row of each side: the expected row with
+    # the lowest tie-break key and the deposit with the lowest BancoId.  Each
+    # table is the probe list of one search and the candidate list of the other.
+    exp_by_amount = exp_rows.groupBy("FechaPago", "ImporteEsperado").agg(
+        F.min(F.struct("Rastreo", "IdSuc", "Sucursal", "Segmento", "FuenteMapeo")).alias("_best")
+    )
+    dep_by_amount = dep_rows.groupBy("FechaPago", "ImporteBanco").agg(
+        F.min("BancoId").alias("_best")
+    )
 
     # Each deposit amount's best expected row.
-    exp_by_amount = exp_rows.groupBy("FechaPago", F.col("ImporteEsperado").alias("_t")).agg(
-        F.min(
-            F.struct("Rastreo", "IdSuc", "Sucursal", "Segmento", "FuenteMapeo")
-        ).alias("_payload")
+    dep_cands = search(
+        dep_by_amount.select("FechaPago", F.col("ImporteBanco").alias("_p")),
+        exp_by_amount.select(
+            "FechaPago", F.col("ImporteEsperado").alias("_t"), F.col("_best").alias("_payload")
+        ),
+        params,
     )
-    dep_amounts = dep_rows.select("FechaPago", F.col("ImporteBanco").alias("_p")).distinct()
-    dep_cands = search(dep_amounts, exp_by_amount, params)
-    dep_choice = dep_cands.groupBy("FechaPago", "_p").agg(
+    dep_choice = dep_cands.groupBy("FechaPago", F.col("_p").alias("ImporteBanco")).agg(
         F.min(
             F.struct(
                 "_dist",
@@ -245,9 +257,7 @@ def _mutual_best(
             )
         ).alias("_c")
     )
-    dep_pick = dep_rows.join(
-        dep_choice.withColumnRenamed("_p", "ImporteBanco"), ["FechaPago", "ImporteBanco"]
-    ).select(
+    dep_pick = dep_rows.join(dep_choice, ["FechaPago", "ImporteBanco"]).select(
         "FechaPago",
         "BancoId",
         "ImporteBanco",
@@ -255,19 +265,26 @@ def _mutual_best(
     )
 
     # Each expected amount's best deposit, then each Rastreo group's best.
-    dep_by_amount = dep_rows.groupBy("FechaPago", F.col("ImporteBanco").alias("_t")).agg(
-        F.struct(F.min("BancoId").alias("BancoId")).alias("_payload")
+    exp_cands = search(
+        exp_by_amount.select("FechaPago", F.col("ImporteEsperado").alias("_p")),
+        dep_by_amount.select(
+            "FechaPago",
+            F.col("ImporteBanco").alias("_t"),
+            F.struct(F.col("_best").alias("BancoId")).alias("_payload"),
+        ),
+        params,
     )
-    exp_amounts = exp_rows.select("FechaPago", F.col("ImporteEsperado").alias("_p")).distinct()
-    exp_cands = search(exp_amounts, dep_by_amount, params)
-    exp_choice = exp_cands.groupBy("FechaPago", "_p").agg(
+    exp_choice = exp_cands.groupBy("FechaPago", F.col("_p").alias("ImporteEsperado")).agg(
         F.min(
-            F.struct("_dist", "_gap", F.col("_payload.BancoId").alias("BancoId"), F.col("_t").alias("ImporteBanco"))
+            F.struct(
+                "_dist",
+                "_gap",
+                F.col("_payload.BancoId").alias("BancoId"),
+                F.col("_t").alias("ImporteBanco"),
+            )
         ).alias("_c")
     )
-    per_row = exp_rows.join(
-        exp_choice.withColumnRenamed("_p", "ImporteEsperado"), ["FechaPago", "ImporteEsperado"]
-    ).select("FechaPago", *EXPECTED_KEY, "_c")
+    per_row = exp_rows.join(exp_choice, ["FechaPago", "ImporteEsperado"])
     exp_pick = per_row.groupBy("FechaPago", "Rastreo").agg(
         F.min(
             F.struct(
@@ -292,11 +309,11 @@ def _mutual_best(
     )
     for k in EXPECTED_KEY:
         cond = cond & F.col(f"_d_{k}").eqNullSafe(F.col(f"_e_{k}"))
-    pairs = dep_pick.join(exp_pick, cond).select(
-        "FechaPago",
-        "BancoId",
-        "ImporteBanco",
-        *[F.col(f"_d_{k}").alias(k) for k in EXPECTED_KEY],
+    # Repeated deposit rows give repeated picks; the pair itself forms once.
+    pairs = (
+        dep_pick.join(exp_pick, cond)
+        .select("FechaPago", "BancoId", "ImporteBanco", *[F.col(f"_d_{k}").alias(k) for k in EXPECTED_KEY])
+        .dropDuplicates()
     )
     return _pairs(pairs, params.platform, label)
 
@@ -349,22 +366,23 @@ def match_cascade(
     deposits: DataFrame,
     expected_positive: DataFrame,
     params: ReconParams,
-    materialize=cut_lineage,
+    materialize=None,
 ) -> CascadeResult:
     """Run the exact, fee and nearest tiers in order, each on what the earlier left.
 
-    Each tier's pairs and remainders are materialised once, so a later tier reads
-    stored rows instead of re-running every earlier tier's plan.
+    Each tier's pairs are stored once (``materialize``, by default a Parquet
+    table in the checkpoint folder), so a later tier and the remainders read
+    stored rows instead of re-running every earlier tier's plan.  The inputs
+    should already be stored or be plain scans.
     """
-    deposits = materialize(deposits.select(*DEPOSIT_ROW))
-    expected = materialize(expected_positive.select(*EXPECTED_ROW))
-    exact = materialize(match_exact(deposits, expected, params))
+    materialize = materialize or cut_lineage
+    deposits = deposits.select(*DEPOSIT_ROW)
+    expected = expected_positive.select(*EXPECTED_ROW)
+    exact = materialize(match_exact(deposits, expected, params), "tier-exact")
     d1, e1 = remove_matched(deposits, expected, exact)
-    d1, e1 = materialize(d1), materialize(e1)
-    fee = materialize(match_fee(d1, e1, params))
+    fee = materialize(match_fee(d1, e1, params), "tier-fee")
     d2, e2 = remove_matched(d1, e1, fee)
-    d2, e2 = materialize(d2), materialize(e2)
-    nearest = materialize(match_nearest(d2, e2, params))
+    nearest = materialize(match_nearest(d2, e2, params), "tier-nearest")
     d3, e3 = remove_matched(d2, e2, nearest)
     return CascadeResult(exact, fee, nearest, d2, e2, d3, e3)
 

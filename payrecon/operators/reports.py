@@ -11,13 +11,14 @@ from payrecon.config import ReconParams
 from payrecon.functions.dates import month_text, payment_anchor, weekday_index
 from payrecon.operators.calendar import attach_next_business_day
 from payrecon.operators.settlements import money
-from payrecon.session import broadcast_if_small
 
-COUNT = F.count(F.lit(1))
+
+def _count():
+    return F.count(F.lit(1))
 
 
 def _n(name: str):
-    return COUNT.cast("bigint").alias(name)
+    return _count().cast("bigint").alias(name)
 
 
 def _count_if(cond, name: str):
@@ -113,7 +114,7 @@ def top_variance_lines(lines: DataFrame, top: int = 100) -> DataFrame:
         return lines.withColumn("Rango", F.lit(1))
     chosen = lines if len(head) < top else lines.where(size >= F.lit(head[-1]))
     chosen = chosen.withColumn("_v", size)
-    per_value = chosen.groupBy("_v").agg(COUNT.alias("_n"))
+    per_value = chosen.groupBy("_v").agg(_count().alias("_n"))
     ranked = per_value.withColumn(
         "Rango",
         (
@@ -128,7 +129,8 @@ def top_variance_lines(lines: DataFrame, top: int = 100) -> DataFrame:
             + 1
         ).cast("int"),
     ).drop("_n")
-    return chosen.join(broadcast_if_small(ranked, limit=top), "_v").drop("_v")
+    # At most ``top`` distinct values reach this table, so broadcasting it is bounded.
+    return chosen.join(F.broadcast(ranked), "_v").drop("_v")
 
 
 def branch_match_rate(pairs: DataFrame, remainders: DataFrame) -> DataFrame:
@@ -329,7 +331,7 @@ def approx_top_branches(orders: DataFrame, params: ReconParams, top: int = 20) -
             (F.col("Plataforma") == F.lit(params.platform)) & F.col("Sucursal").isNotNull()
         )
         .groupBy("Sucursal")
-        .agg(COUNT.cast("double").alias("Pedidos"))
+        .agg(_count().cast("double").alias("Pedidos"))
         .orderBy(F.col("Pedidos").desc(), F.col("Sucursal"))
         .limit(top)
     )

@@ -10,7 +10,6 @@ from payrecon.functions.dates import base_date, payment_anchor
 from payrecon.functions.text import fold_accents_case, trace_key
 from payrecon.operators.branches import resolve_branch
 from payrecon.operators.calendar import attach_next_business_day
-from payrecon.session import broadcast_if_small
 
 MONEY = "decimal(18,2)"
 
@@ -66,7 +65,7 @@ def _platform_filter(orders: DataFrame, params: ReconParams) -> DataFrame:
         .select(F.col("Plataforma").alias("_label"))
     )
     return orders.join(
-        broadcast_if_small(labels), orders["Plataforma"] == F.col("_label"), "left_semi"
+        labels, orders["Plataforma"] == F.col("_label"), "left_semi"
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 from functools import cached_property
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +24,27 @@ JOURNAL_VIEW = "conciliacion_agregador"
 class Reconciliation:
     """One reconciliation run: inputs, parameters and every stage, each built once."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, params: ReconParams = DEFAULT_PARAMS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str | None,
+        params: ReconParams = DEFAULT_PARAMS,
+        tables=None,
+    ):
         self.spark = spark
         self.params = params
-        self.tables = Tables(spark, data_dir)
+        self.tables = tables if tables is not None else Tables(spark, data_dir)
+
+    @classmethod
+    def from_frames(cls, spark: SparkSession, params: ReconParams = DEFAULT_PARAMS, **frames):
+        """A run over DataFrames given by table name instead of a data folder."""
+        return cls(spark, None, params, tables=SimpleNamespace(**frames))
 
     @cached_property
     def deposits(self) -> DataFrame:
-        return st.bank_deposits(self.tables.bank_movements, self.params)
+        return cut_lineage(
+            st.bank_deposits(self.tables.bank_movements, self.params), "deposits"
+        )
 
     @cached_property
     def expected(self) -> DataFrame:
@@ -38,7 +52,8 @@ class Reconciliation:
         return cut_lineage(
             st.expected_settlements(
                 t.platform_orders, t.treasury_calendar, t.branch_catalog, self.params
-            )
+            ),
+            "expected",
         )
 
     @cached_property
@@ -54,7 +69,7 @@ class Reconciliation:
     @cached_property
     def lines(self) -> DataFrame:
         outcomes = self.cascade.pairs.select(*mt.PAIR_COLUMNS).unionByName(self.exceptions)
-        return cut_lineage(jr.reconciliation_lines(outcomes, self.params))
+        return cut_lineage(jr.reconciliation_lines(outcomes, self.params), "lines")
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -197,7 +212,7 @@ def journal_balance(
     With ``fail`` the job raises when any date does not balance.
     """
     run = Reconciliation(spark, data_dir, params)
-    balance = cut_lineage(jr.journal_balance(run.journal, run.totals))
+    balance = cut_lineage(jr.journal_balance(run.journal, run.totals), "balance")
     return jr.assert_balanced(balance) if fail else balance
 
 

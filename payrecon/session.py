@@ -1,21 +1,21 @@
-"""Session helpers: lineage cuts and size-checked broadcasts."""
+"""Session helpers: where stage results are stored to cut lineage."""
 
 from __future__ import annotations
 
+import itertools
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# Dimensions at or below this many rows are broadcast; larger ones are joined
-# with a shuffle instead.
-BROADCAST_ROW_LIMIT = 2_000_000
+_RUN_ID = uuid.uuid4().hex[:12]
+_COUNTER = itertools.count()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure reliable checkpoints have a home and return it.
+    """The shared folder for stored stage results, as the cluster names it.
 
-    The cluster names a shared folder in ``spark.checkpoint.dir``; that setting
+    ``spark.checkpoint.dir`` (or a checkpoint folder already set on the context)
     is used when present.  Only a local-mode session without the setting gets a
     fresh temporary folder, since there every task runs on this machine.
     """
@@ -34,23 +34,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and return it.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Store ``df`` as a Parquet table in the checkpoint folder and read it back.
 
-    Later stages then read the stored result once instead of recomputing the
-    whole plan; a lost executor does not force recomputation either.
+    Later stages then scan the stored rows (with column pruning and filter
+    pushdown) instead of re-running the whole plan, and a lost executor cannot
+    force recomputation of earlier stages.  The table is computed exactly once,
+    unlike an eager RDD checkpoint, which runs the plan a second time to write it.
+    Each call writes a new folder of its own.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting the rows of ``df``.
-
-    Dimensions such as the calendar or the branch master are small, but their
-    size is checked rather than assumed: above ``limit`` rows the join falls back
-    to a shuffle join chosen by the optimizer.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    spark = df.sparkSession
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{base}/payrecon-{_RUN_ID}/{name}-{next(_COUNTER):05d}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
