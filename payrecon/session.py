@@ -34,6 +34,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder path of this run under the checkpoint folder (not created yet)."""
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{base}/payrecon-{_RUN_ID}/{name}-{next(_COUNTER):05d}"
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Store ``df`` as a Parquet table in the checkpoint folder and read it back.
 
@@ -44,7 +50,6 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     Each call writes a new folder of its own.
     """
     spark = df.sparkSession
-    base = ensure_checkpoint_dir(spark).rstrip("/")
-    path = f"{base}/payrecon-{_RUN_ID}/{name}-{next(_COUNTER):05d}"
+    path = scratch_folder(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
