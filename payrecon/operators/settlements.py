@@ -24,6 +24,10 @@ EXPECTED_COLUMNS = [
     "Rastreo",
     "ImporteEsperado",
 ]
+EXPECTED_DDL = (
+    "FechaPago date, SucursalOrigen string, FechaBase date, Sucursal string, IdSuc bigint, "
+    "Segmento string, FuenteMapeo string, Rastreo string, ImporteEsperado decimal(18,2)"
+)
 
 
 def money(c) -> F.Column:
@@ -69,29 +73,24 @@ def _platform_filter(orders: DataFrame, params: ReconParams) -> DataFrame:
     )
 
 
-def expected_settlements(
-    orders: DataFrame,
-    calendar: DataFrame,
-    branches: DataFrame,
-    params: ReconParams,
-) -> DataFrame:
-    """One expected payout per raw branch name and base date.
-
-    Orders from the sales cutoff on are summed per (raw Sucursal, FechaBase):
-    the aggregation runs first, with map-side partial sums, so a hot branch costs
-    no more than its partial aggregates.  The pay date and, with
-    ``calendar_fanout``, the business-day multiplier are functions of the base
-    date alone and are looked up afterwards; then the branch is resolved and the
-    trace key built.
-    """
-    kept = _platform_filter(
-        orders.where(
-            F.col("Fecha") >= F.lit(params.sales_cutoff).cast("timestamp_ntz")
-        ),
+def kept_orders(orders: DataFrame, params: ReconParams) -> DataFrame:
+    """Orders that enter a payout: from the sales cutoff on, on the platform's label."""
+    return _platform_filter(
+        orders.where(F.col("Fecha") >= F.lit(params.sales_cutoff).cast("timestamp_ntz")),
         params,
     )
-    grouped = (
-        kept.select(
+
+
+def order_group_sums(orders: DataFrame, params: ReconParams) -> DataFrame:
+    """Sum of PagoSucursal per (raw Sucursal, FechaBase) of the kept orders.
+
+    Columns: SucursalOrigen, FechaBase, _sum (null when every amount is null).
+    The aggregation runs with map-side partial sums, so a hot branch costs no
+    more than its partial aggregates.
+    """
+    return (
+        kept_orders(orders, params)
+        .select(
             F.col("Sucursal").alias("SucursalOrigen"),
             base_date(F.to_date("Fecha")).alias("FechaBase"),
             "PagoSucursal",
@@ -99,9 +98,19 @@ def expected_settlements(
         .groupBy("SucursalOrigen", "FechaBase")
         .agg(F.sum("PagoSucursal").alias("_sum"))
     )
-    # Saturday and Sunday fold into Friday and pay on the same anchor as Friday,
-    # so the anchor follows from the base date.
-    with_anchor = grouped.withColumn("_anchor", payment_anchor("FechaBase"))
+
+
+def payouts_from_sums(
+    sums: DataFrame, calendar: DataFrame, branches: DataFrame, params: ReconParams
+) -> DataFrame:
+    """Expected payouts from the per-group sums: pay date, amount, branch and trace key.
+
+    Saturday and Sunday fold into Friday and pay on Friday's anchor, so the
+    anchor, the pay date and (with ``calendar_fanout``) the business-day
+    multiplier follow from the base date alone; groups no business day follows
+    are dropped.
+    """
+    with_anchor = sums.withColumn("_anchor", payment_anchor("FechaBase"))
     paid = attach_next_business_day(
         with_anchor,
         "_anchor",
@@ -120,6 +129,20 @@ def expected_settlements(
     return resolved.select(*EXPECTED_COLUMNS)
 
 
+def expected_settlements(
+    orders: DataFrame,
+    calendar: DataFrame,
+    branches: DataFrame,
+    params: ReconParams,
+) -> DataFrame:
+    """One expected payout per raw branch name and base date.
+
+    Orders from the sales cutoff on are summed per (raw Sucursal, FechaBase)
+    first; the pay date, branch and trace key are then attached to the groups.
+    """
+    return payouts_from_sums(order_group_sums(orders, params), calendar, branches, params)
+
+
 def positive_expected(expected: DataFrame) -> DataFrame:
     """Expected payouts that can be matched: amount above zero."""
     return expected.where(F.col("ImporteEsperado") > 0)

@@ -30,15 +30,27 @@ class Reconciliation:
         data_dir: str | None,
         params: ReconParams = DEFAULT_PARAMS,
         tables=None,
+        expected: DataFrame | None = None,
     ):
         self.spark = spark
         self.params = params
         self.tables = tables if tables is not None else Tables(spark, data_dir)
+        if expected is not None:
+            self.__dict__["expected"] = cut_lineage(expected, "expected")
 
     @classmethod
-    def from_frames(cls, spark: SparkSession, params: ReconParams = DEFAULT_PARAMS, **frames):
-        """A run over DataFrames given by table name instead of a data folder."""
-        return cls(spark, None, params, tables=SimpleNamespace(**frames))
+    def from_frames(
+        cls,
+        spark: SparkSession,
+        params: ReconParams = DEFAULT_PARAMS,
+        expected: DataFrame | None = None,
+        **frames,
+    ):
+        """A run over DataFrames given by table name instead of a data folder.
+
+        ``expected`` supplies ready expected payouts instead of orders.
+        """
+        return cls(spark, None, params, tables=SimpleNamespace(**frames), expected=expected)
 
     @cached_property
     def deposits(self) -> DataFrame:
