@@ -171,6 +171,12 @@ def match_nearest(spark, data_dir, params: ReconParams = DEFAULT_PARAMS) -> Data
     return _public_pairs(mt.match_nearest(d, e, params))
 
 
+def match_nearest_iterated(spark, data_dir, params: ReconParams = DEFAULT_PARAMS) -> DataFrame:
+    """Nearest-amount matching in rounds until no new mutual pair forms."""
+    d, e = _standalone_inputs(spark, data_dir, params)
+    return mt.match_nearest_iterated(d, e, params).select(*mt.PAIR_COLUMNS, "Ronda")
+
+
 def match_cascade(spark, data_dir, params: ReconParams = DEFAULT_PARAMS) -> DataFrame:
     """Every pair of the three tiers, each tier run on what the earlier ones left."""
     return _public_pairs(Reconciliation(spark, data_dir, params).cascade.pairs)
