@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from payrecon.config import DEFAULT_PARAMS, ReconParams
 from payrecon.operators import branches as br
+from payrecon.operators import forecast as fc
 from payrecon.operators import matching as mt
 from payrecon.operators import reports as rp
 from payrecon.operators import settlements as st
@@ -136,3 +137,9 @@ def approx_deposit_quantiles(spark, data_dir, params: ReconParams = DEFAULT_PARA
 def approx_top_branches(spark, data_dir, params: ReconParams = DEFAULT_PARAMS) -> DataFrame:
     """Raw branch names with the most platform orders."""
     return rp.approx_top_branches(Tables(spark, data_dir).platform_orders, params)
+
+
+def payout_forecast(spark, data_dir, params: ReconParams = DEFAULT_PARAMS) -> DataFrame:
+    """Each branch's expected payouts for the coming weeks from its weekday profile."""
+    run = Reconciliation(spark, data_dir, params)
+    return fc.payout_forecast(run.expected, run.tables.treasury_calendar)
