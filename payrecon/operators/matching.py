@@ -78,22 +78,54 @@ def _pairs(df: DataFrame, platform: str, label: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tier 1
 
+ID_BUCKET = 1 << 16
+_NULL_BUCKET = -(1 << 62)
+
+
+def number_by_id(df: DataFrame, keys: list[str], id_col: str, width: int = ID_BUCKET) -> DataFrame:
+    """Add ``_rn``: row_number within ``keys`` ordered by ``id_col``, nulls first.
+
+    Rows are numbered inside buckets of ``width`` consecutive ids, and each
+    bucket's offset is the running count of the buckets before it, taken from a
+    table with one row per (keys, bucket).  A task therefore holds at most one
+    bucket of a group, however many rows the group has.
+    """
+    bucket = F.when(F.col(id_col).isNull(), F.lit(_NULL_BUCKET)).otherwise(
+        F.floor(F.col(id_col) / F.lit(width))
+    ).cast("bigint")
+    local = df.withColumn("_bk", bucket).withColumn(
+        "_lrn",
+        F.row_number().over(
+            Window.partitionBy(*keys, "_bk").orderBy(F.col(id_col).asc_nulls_first())
+        ),
+    )
+    before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        local.groupBy(*keys, "_bk")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        .drop("_n")
+    )
+    return (
+        local.join(offsets, [*keys, "_bk"])
+        .withColumn("_rn", (F.col("_lrn") + F.col("_off")).cast("int"))
+        .drop("_bk", "_lrn", "_off")
+    )
+
+
 
 def match_exact(deposits: DataFrame, expected: DataFrame, params: ReconParams) -> DataFrame:
     """Pair the k-th deposit with the k-th expected row of equal date and amount.
 
     Deposits are numbered by BancoId and expected rows by Rastreo then IdSuc,
     ascending with nulls first, within each (FechaPago, amount); m deposits and n
-    expected rows of one date and amount give min(m, n) pairs.
+    expected rows of one date and amount give min(m, n) pairs.  Expected rows of
+    one pay date are bounded by the branch master (one per raw name and base
+    date), so their window is bounded; deposits are numbered with
+    :func:`number_by_id`, which never puts a whole (date, amount) group in one
+    task.
     """
-    d = deposits.select(*DEPOSIT_ROW).withColumn(
-        "_rn",
-        F.row_number().over(
-            Window.partitionBy("FechaPago", "ImporteBanco").orderBy(
-                F.col("BancoId").asc_nulls_first()
-            )
-        ),
-    )
+    d = number_by_id(deposits.select(*DEPOSIT_ROW), ["FechaPago", "ImporteBanco"], "BancoId")
     e = expected.select(*EXPECTED_ROW).withColumn(
         "_rn",
         F.row_number().over(
