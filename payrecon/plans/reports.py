@@ -10,6 +10,7 @@ from payrecon.operators import forecast as fc
 from payrecon.operators import matching as mt
 from payrecon.operators import reports as rp
 from payrecon.operators import settlements as st
+from payrecon.operators import suggestions as sg
 from payrecon.plans.reconciliation import Reconciliation
 from payrecon.sources.tables import Tables
 
@@ -143,3 +144,10 @@ def payout_forecast(spark, data_dir, params: ReconParams = DEFAULT_PARAMS) -> Da
     """Each branch's expected payouts for the coming weeks from its weekday profile."""
     run = Reconciliation(spark, data_dir, params)
     return fc.payout_forecast(run.expected, run.tables.treasury_calendar)
+
+
+def unmapped_name_suggestions(spark, data_dir) -> DataFrame:
+    """Closest active branch for each raw branch name that resolved to none."""
+    t = Tables(spark, data_dir)
+    resolution = br.branch_resolution(t.platform_orders, t.branch_catalog)
+    return sg.unmapped_name_suggestions(resolution, t.branch_catalog)

@@ -161,3 +161,34 @@ JOURNAL_ACCOUNT_TOTALS_SQL = _with(
               COUNT(*) AS Lineas, {_money('SUM(Debe)')} AS Debe, {_money('SUM(Haber)')} AS Haber
        FROM journal GROUP BY CodigoCuenta, NombreCuenta, TipoLinea, Mes"""
 )
+
+UNMAPPED_NAME_SUGGESTIONS_SQL = """
+WITH active AS (SELECT * FROM branch_catalog WHERE Estatus = '1'),
+names AS (SELECT DISTINCT Sucursal AS SucursalOrigen FROM platform_orders
+          WHERE Sucursal IS NOT NULL),
+unmapped AS (
+    SELECT n.SucursalOrigen FROM names n
+    WHERE NOT EXISTS (SELECT 1 FROM active a WHERE a.Sucursal = n.SucursalOrigen)
+      AND NOT EXISTS (SELECT 1 FROM active a WHERE a.Uber = n.SucursalOrigen)
+),
+texts AS (
+    SELECT IdSuc, Sucursal, Sucursal AS t FROM active
+    UNION ALL SELECT IdSuc, Sucursal, Uber FROM active WHERE Uber IS NOT NULL
+),
+norm_names AS (
+    SELECT SucursalOrigen,
+           trim(regexp_replace(lower(strip_accents(SucursalOrigen)), '\\s+', ' ', 'g')) AS a
+    FROM unmapped
+),
+norm_texts AS (
+    SELECT IdSuc, Sucursal, trim(regexp_replace(lower(strip_accents(t)), '\\s+', ' ', 'g')) AS b
+    FROM texts
+),
+scored AS (
+    SELECT n.SucursalOrigen, t.IdSuc, t.Sucursal, levenshtein(n.a, t.b) AS d
+    FROM norm_names n CROSS JOIN norm_texts t
+)
+SELECT SucursalOrigen, arg_min(IdSuc, (d, IdSuc)) AS IdSuc,
+       arg_min(Sucursal, (d, IdSuc)) AS Sucursal, CAST(MIN(d) AS INTEGER) AS Distancia
+FROM scored GROUP BY SucursalOrigen
+"""

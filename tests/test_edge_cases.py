@@ -160,3 +160,17 @@ def test_order_ingest_is_idempotent(spark, scratch):
     load_order_reports(spark, src, orders, quarantine)
     assert spark.read.parquet(orders).count() == 1
     assert spark.read.parquet(quarantine).count() == 2
+
+
+def test_accent_insensitive_platform_labels(spark):
+    from payrecon.operators.settlements import kept_orders
+
+    labels = ["UBER", "uber", "Uber", "UBER ", "ÜBER", None, "RAPIDO"]
+    orders = spark.createDataFrame(
+        [(i, datetime(2026, 1, 5), "x", D("1.00"), lab, datetime(2026, 1, 6)) for i, lab in enumerate(labels)],
+        ddl("platform_orders"),
+    )
+    exact = {r.Plataforma for r in kept_orders(orders, P).collect()}
+    folded = {r.Plataforma for r in kept_orders(orders, P.with_(accent_insensitive=True)).collect()}
+    assert exact == {"UBER"}
+    assert folded == {"UBER", "uber", "Uber", "ÜBER"}
