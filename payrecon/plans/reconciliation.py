@@ -16,6 +16,7 @@ from payrecon.operators import journal as jr
 from payrecon.operators import matching as mt
 from payrecon.operators import settlements as st
 from payrecon.session import cut_lineage
+from payrecon.sources.sinks import replace_partitions, write_partitioned
 from payrecon.sources.tables import Tables
 
 JOURNAL_VIEW = "conciliacion_agregador"
@@ -273,3 +274,31 @@ def reconcile_snapshots(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def run_reconciliation(
+    spark: SparkSession,
+    data_dir: str,
+    journal_path: str,
+    params: ReconParams = DEFAULT_PARAMS,
+    view_name: str = JOURNAL_VIEW,
+) -> DataFrame:
+    """The reconciliation job: journal written, published and checked.
+
+    Parameters are bound once for the run.  The journal replaces the earlier
+    result at ``journal_path`` (partitioned by FechaPago), is published as the
+    temporary view ``view_name`` over the written table, and the run fails when
+    any pay date does not balance.
+    """
+    run = Reconciliation(spark, data_dir, params)
+    write_partitioned(run.journal, journal_path, "FechaPago")
+    stored = spark.read.parquet(journal_path).select(*jr.JOURNAL_COLUMNS)
+    stored.createOrReplaceTempView(view_name)
+    jr.assert_balanced(jr.journal_balance(stored, run.totals))
+    return stored
+
+
+def write_snapshots(spark: SparkSession, data_dir: str, path: str, as_of_dates=DEFAULT_SNAPSHOT_DATES,
+                    params: ReconParams = DEFAULT_PARAMS) -> None:
+    """Write each as_of's journal as its own AsOf partition, replacing it on rerun."""
+    replace_partitions(reconcile_snapshots(spark, data_dir, as_of_dates, params), path, "AsOf")

@@ -13,6 +13,16 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = T
     writer.save(path)
 
 
+def write_partitioned(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Replace the whole table at ``path`` with ``df``, partitioned by ``partition_cols``."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(*partition_cols)
+        .parquet(path)
+    )
+
+
 def replace_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 

@@ -174,3 +174,18 @@ def test_accent_insensitive_platform_labels(spark):
     folded = {r.Plataforma for r in kept_orders(orders, P.with_(accent_insensitive=True)).collect()}
     assert exact == {"UBER"}
     assert folded == {"UBER", "uber", "Uber", "ÜBER"}
+
+
+def test_reconciliation_job_writes_publishes_and_balances(spark, scratch):
+    from payrecon.plans.reconciliation import run_reconciliation, write_snapshots
+
+    out = os.path.join(scratch, "journal")
+    first = run_reconciliation(spark, data_dir("sf0.001"), out, view_name="journal_job_view").count()
+    # A rerun replaces the earlier result instead of adding to it.
+    again = run_reconciliation(spark, data_dir("sf0.001"), out, view_name="journal_job_view")
+    assert again.count() == first == spark.table("journal_job_view").count()
+    snaps = os.path.join(scratch, "snapshots")
+    write_snapshots(spark, data_dir("sf0.001"), snaps, [date(2026, 2, 2), date(2026, 3, 2)])
+    write_snapshots(spark, data_dir("sf0.001"), snaps, [date(2026, 3, 2)])
+    stored = spark.read.parquet(snaps)
+    assert sorted(r[0] for r in stored.select("AsOf").distinct().collect()) == [date(2026, 2, 2), date(2026, 3, 2)]
