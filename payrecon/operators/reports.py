@@ -72,6 +72,38 @@ def platform_fee_by_month(lines: DataFrame, params: ReconParams) -> DataFrame:
     )
 
 
+def fee_band_drift(pairs: DataFrame, params: ReconParams, accuracy: int = 10000) -> DataFrame:
+    """Per month, where the gaps of fee-tier and nearest-tier pairs sit around the fee band.
+
+    The gap of a pair is ImporteEsperadoSuc - ImporteBancoSuc, what the platform
+    kept.  Pairs are counted inside the band (|gap| within ``fee`` ± tolerance,
+    the rule of the fee tier), above it and below it, with the total gap and
+    its quartiles.  A fee change shows up as quartiles and counts moving out of
+    the band month after month.  Quartiles come from ``percentile_approx``, a
+    mergeable sketch built with map-side partial aggregation; a month with fewer
+    pairs than ``accuracy`` gets the exact k-th smallest gap, k = ceil(q * n).
+    """
+    fee, tol = F.lit(params.fee), F.lit(params.fee_tolerance)
+    gap = F.col("ImporteEsperadoSuc") - F.col("ImporteBancoSuc")
+    quartiles = F.percentile_approx(gap, [0.25, 0.5, 0.75], accuracy)
+    return (
+        pairs.where(F.col("Observacion").isin(params.fee_label, params.nearest_label))
+        .groupBy(month_text("FechaPago").alias("Mes"))
+        .agg(
+            _n("Pares"),
+            _count_if(F.abs(F.abs(gap) - fee) <= tol, "EnBanda"),
+            _count_if(F.abs(gap) > fee + tol, "SobreBanda"),
+            _count_if(F.abs(gap) < fee - tol, "BajoBanda"),
+            money(F.sum(gap)).alias("GapTotal"),
+            quartiles.alias("_q"),
+        )
+        .select(
+            "Mes", "Pares", "EnBanda", "SobreBanda", "BajoBanda", "GapTotal",
+            *[money(F.col("_q")[i]).alias(n) for i, n in enumerate(["GapP25", "GapP50", "GapP75"])],
+        )
+    )
+
+
 def unmatched_expected_aging(remainders: DataFrame, as_of: date) -> DataFrame:
     dias = F.datediff(F.lit(as_of), F.col("FechaPago"))
     bucket = (

@@ -35,6 +35,11 @@ def platform_fee_by_month(spark, data_dir, params: ReconParams = DEFAULT_PARAMS)
     return rp.platform_fee_by_month(Reconciliation(spark, data_dir, params).lines, params)
 
 
+def fee_band_drift(spark, data_dir, params: ReconParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per month, how fee-tier and nearest-tier gaps sit around the fee band."""
+    return rp.fee_band_drift(Reconciliation(spark, data_dir, params).cascade.pairs, params)
+
+
 def unmatched_expected_aging(spark, data_dir, params: ReconParams = DEFAULT_PARAMS) -> DataFrame:
     """Age buckets of expected payouts never paid."""
     c = Reconciliation(spark, data_dir, params).cascade

@@ -40,6 +40,22 @@ PLATFORM_FEE_BY_MONTH_SQL = _with(
               COUNT(*) FILTER (WHERE Observacion = 'UBER remanente match') AS DesdeNearest
        FROM lines WHERE TipoObs = 'OK_FEE' GROUP BY Mes"""
 )
+FEE_BAND_DRIFT_SQL = _with(
+    f"""SELECT Mes, COUNT(*) AS Pares,
+              COUNT(*) FILTER (WHERE abs(abs(Gap) - 13.92) <= 0.75) AS EnBanda,
+              COUNT(*) FILTER (WHERE abs(Gap) > 13.92 + 0.75) AS SobreBanda,
+              COUNT(*) FILTER (WHERE abs(Gap) < 13.92 - 0.75) AS BajoBanda,
+              {_money('SUM(Gap)')} AS GapTotal,
+              {_money('MIN(Gap) FILTER (WHERE k >= CEIL(0.25 * n))')} AS GapP25,
+              {_money('MIN(Gap) FILTER (WHERE k >= CEIL(0.50 * n))')} AS GapP50,
+              {_money('MIN(Gap) FILTER (WHERE k >= CEIL(0.75 * n))')} AS GapP75
+       FROM (SELECT strftime(FechaPago, '%Y-%m') AS Mes, ImporteEsperadoSuc - ImporteBancoSuc AS Gap,
+                    ROW_NUMBER() OVER (PARTITION BY strftime(FechaPago, '%Y-%m')
+                                       ORDER BY ImporteEsperadoSuc - ImporteBancoSuc) AS k,
+                    COUNT(*) OVER (PARTITION BY strftime(FechaPago, '%Y-%m')) AS n
+             FROM pairs WHERE Observacion IN ('UBER fee match', 'UBER remanente match'))
+       GROUP BY Mes"""
+)
 UNMATCHED_EXPECTED_AGING_SQL = _with(
     f"""SELECT Antiguedad, COUNT(*) AS Filas, {_money('SUM(ImporteEsperado)')} AS Importe
        FROM (SELECT ImporteEsperado,
