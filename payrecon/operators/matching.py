@@ -16,9 +16,10 @@ the search runs between those reduced tables:
   amount probes at most four buckets and meets at most 302 partner amounts;
 * the nearest amount is a sorted-neighbour search: windows partitioned by pay
   date and a bucket of width ``max_diff`` find the neighbour at or below and at
-  or above, and the extremes of the adjacent buckets cover neighbours across a
-  bucket edge.  A window partition never holds more distinct amounts than a
-  bucket has cents.
+  or above; each candidate amount also enters the partitions of both adjacent
+  buckets, so neighbours across a bucket edge are found in the same pass.  A
+  window partition never holds more distinct amounts than three buckets have
+  cents.
 
 The per-amount winners are joined back to the rows, and the mutual pairs are an
 equi-join of the two choices.
@@ -196,14 +197,20 @@ def _nearest_candidates(
         F.col("_p").alias("_amt"),
         F.lit(1).alias("_is_probe"),
         F.lit(None).cast(cand_type).alias("_cand"),
+        _bucket(F.col("_p"), width).alias("_b"),
     )
+    # A target joins the window partitions of its own bucket and of both
+    # neighbours, so a probe's partition holds every target within ``width``.
     target_rows = targets.select(
         "FechaPago",
         F.col("_t").alias("_amt"),
         F.lit(0).alias("_is_probe"),
         F.struct(F.col("_t").alias("t"), F.col("_payload").alias("payload")).alias("_cand"),
+        F.explode(
+            F.sequence(_bucket(F.col("_t"), width) - 1, _bucket(F.col("_t"), width) + 1)
+        ).alias("_b"),
     )
-    union = probe_rows.unionByName(target_rows).withColumn("_b", _bucket(F.col("_amt"), width))
+    union = probe_rows.unionByName(target_rows)
     # Both neighbours are running "last non-null" aggregates, which stream
     # through a sorted partition in one pass: ascending for the neighbour at or
     # below, descending for the one at or above.  Targets sort before probes of
@@ -215,25 +222,16 @@ def _nearest_candidates(
     ).rowsBetween(*running)
     below = F.last("_cand", ignorenulls=True).over(up)
     above = F.last("_cand", ignorenulls=True).over(down)
-    within = (
-        union.select("FechaPago", "_b", "_amt", "_is_probe", below.alias("_below"), above.alias("_above"))
+    exploded = (
+        union.select("FechaPago", "_amt", "_is_probe", below.alias("_below"), above.alias("_above"))
         .where(F.col("_is_probe") == 1)
-        .drop("_is_probe")
-    )
-    extremes = target_rows.withColumn("_b", _bucket(F.col("_amt"), width)).groupBy(
-        "FechaPago", "_b"
-    ).agg(F.max("_cand").alias("_hi"), F.min("_cand").alias("_lo"))
-    prev_hi = extremes.select("FechaPago", (F.col("_b") + 1).alias("_b"), "_hi")
-    next_lo = extremes.select("FechaPago", (F.col("_b") - 1).alias("_b"), "_lo")
-    edges = within.join(prev_hi, ["FechaPago", "_b"], "left").join(
-        next_lo, ["FechaPago", "_b"], "left"
-    )
-    options = F.filter(
-        F.array("_below", "_above", "_hi", "_lo"), lambda c: c.isNotNull()
+        .select(
+            "FechaPago",
+            F.col("_amt").alias("_p"),
+            F.explode(F.filter(F.array("_below", "_above"), lambda c: c.isNotNull())).alias("_c"),
+        )
+        .select("FechaPago", "_p", F.col("_c.t").alias("_t"), F.col("_c.payload").alias("_payload"))
     )
-    exploded = edges.select(
-        "FechaPago", F.col("_amt").alias("_p"), F.explode(options).alias("_c")
-    ).select("FechaPago", "_p", F.col("_c.t").alias("_t"), F.col("_c.payload").alias("_payload"))
     gap = F.abs(F.col("_t") - F.col("_p"))
     return (
         exploded.where(gap <= F.lit(params.max_diff))
