@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +14,14 @@ _COUNTER = itertools.count()
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for stored stage results, as the cluster names it.
 
-    ``spark.checkpoint.dir`` (or a checkpoint folder already set on the context)
-    is used when present.  Only a local-mode session without the setting gets a
-    fresh temporary folder, since there every task runs on this machine.
+    That is the checkpoint folder already set on the context, or else
+    ``spark.checkpoint.dir``.  Where neither is set, a folder beside the session's
+    warehouse tables serves, which all executors share as well.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder shared by all executors"
-            )
-        configured = tempfile.mkdtemp(prefix="payrecon-checkpoints-")
-    sc.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
     return sc.getCheckpointDir()
 
 
