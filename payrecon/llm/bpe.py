@@ -153,7 +153,7 @@ def decode_documents(encoded: DataFrame, tokenizer_json: str, id_col: str = "doc
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                texts = [b"".join([pieces[i] for i in ids or ()]).decode("utf-8", "replace") for ids in part.column(1).to_pylist()]
+                texts = [b"".join([pieces[i] for i in (ids or ())]).decode("utf-8", "replace") for ids in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string()), *part.columns[2:]], ["id", "text", *keep])
 
     kinds = {f.name: f.dataType.simpleString() for f in encoded.schema}

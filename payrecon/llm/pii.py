@@ -121,8 +121,11 @@ def redact_pii(docs: DataFrame, text_col: str = "text") -> DataFrame:
     texts stay null and texts without personal data stay as they are.
     """
     text = F.col(text_col)
-    found = find_pii(docs, text_col, "_pii_spans")
-    ordered = F.array_sort(F.transform("_pii_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    spans = "pii_spans"
+    while spans in docs.columns:
+        spans += "_"
+    found = find_pii(docs, text_col, spans)
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     begin = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("out"))
 
     def step(state: Column, s: Column) -> Column:
@@ -133,7 +136,7 @@ def redact_pii(docs: DataFrame, text_col: str = "text") -> DataFrame:
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(s["start"] >= state["at"], fresh).otherwise(state["out"]).alias("out"))
 
     clean = F.aggregate(ordered, begin, step, lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    return found.withColumn(text_col, F.when(F.size("_pii_spans") > 0, clean).otherwise(text)).drop("_pii_spans")
+    return found.withColumn(text_col, F.when(F.size(spans) > 0, clean).otherwise(text)).drop(spans)
 
 
 def document_pii(spark: SparkSession, data_dir: str) -> DataFrame:

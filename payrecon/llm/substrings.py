@@ -22,7 +22,7 @@ from payrecon.llm.words import _BYTE, Hasher
 from payrecon.session import cut_lineage
 
 BLOCK_BYTES = 8 << 20
-SHALLOW = 16
+SHALLOW = 32
 FOLD = 4  # fingerprints of 32 bits are remembered 16 to a bit
 PARTS = 1024
 NULL_ID = 2**63 - 1
@@ -110,13 +110,14 @@ def sort_suffixes(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.nda
         group = np.cumsum(fresh) - 1
     starts = np.flatnonzero(np.diff(group, prepend=-1))
     ends = np.append(starts[1:], len(at))
-    equal = np.ones(len(at), bool)
-    first = at[order[np.repeat(starts, ends - starts)]]
+    tied = np.flatnonzero(np.repeat(ends - starts > 1, ends - starts))
+    mine, first = at[order[tied]], at[order[starts[group[tied]]]]
+    equal = np.ones(len(tied), bool)
     for k in range(SHALLOW, length):
-        equal &= data[at[order] + k] == data[first + k]
+        equal &= data[mine + k] == data[first + k]
     fresh = np.zeros(len(at), bool)
     fresh[starts] = True
-    for g in np.unique(group[~equal]):
+    for g in np.unique(group[tied[~equal]]):
         a, b = starts[g], ends[g]
         trie = BlindTrie()
         for i in order[a:b].tolist():
