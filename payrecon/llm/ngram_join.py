@@ -26,7 +26,7 @@ from payrecon.session import cut_lineage
 
 LEVEL_BITS = 24
 FILTER_BITS = 27
-HUBS = 4
+HUBS = 6
 
 
 def shingle_sets(texts: pa.Array, n: int, hasher: Hasher) -> Iterator[np.ndarray]:
@@ -198,6 +198,8 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     columns = _first_columns(texts, n, percent, levels).withColumns({"hub": hub, "low": F.min("node").over(gram), "high": F.max("node").over(gram)})
     shared = cut_lineage(columns.where("low != high").select("gram", "node", "size", "place", "hub.hub", "hub.hub_size", "hub.hub_place"), "shared-columns")
 
+    near_size = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
+
     def possible(prefix: str) -> Column:
         """Whether the sizes, and the columns from this one on, leave room for the overlap.
 
@@ -206,9 +208,11 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         size, other = F.col("size"), F.col(f"{prefix}_size")
         least = F.ceil(percent * (size + other) / (100 + percent))
         room = F.least(size - F.col("place"), other - F.col(f"{prefix}_place")) >= least
-        return room & (F.least(size, other) * 100 >= F.greatest(size, other) * percent)
+        return room & near_size(size, other)
 
+    # Hubs only save work later on, so just those that share many columns are tried.
     pairs = shared.where((F.col("hub") != F.col("node")) & possible("hub"))
+    pairs = pairs.groupBy("node", "hub").agg(F.count("*").alias("n"), F.min("size").alias("size")).where(F.col("n") * (8 * HUBS) >= F.col("size"))
     pairs = cut_lineage(pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(), "hub-pairs")
     links = cut_lineage(_linked(pairs, texts, n, percent), "hub-links")
     parts = connected_components(links)
@@ -219,8 +223,13 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     mixed = placed.groupBy("gram").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p != q").select("gram")
     placed = cut_lineage(placed.join(mixed, "gram"), "mixed-columns")
     other = placed.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "place", "part")))
-    met = placed.join(other, "gram").where((F.col("part") != F.col("other_part")) & (F.col("node") < F.col("other_node")) & possible("other"))
-    met = met.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
+    met = placed.join(other, "gram").where((F.col("part") != F.col("other_part")) & (F.col("node") < F.col("other_node")))
+    met = met.where(near_size(F.col("size"), F.col("other_size"))).groupBy(F.col("node").alias("a"), F.col("other_node").alias("b")).agg(
+        F.count("*").alias("n"), *(F.max(c).alias(c) for c in ("size", "place", "other_size", "other_place"))
+    )
+    # After the last column that both share, at most the shorter rest can still agree.
+    room = F.col("n") + F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")) - 1
+    met = met.where(room >= F.ceil(percent * (F.col("size") + F.col("other_size")) / (100 + percent))).select("a", "b").join(pairs, ["a", "b"], "left_anti")
     more = cut_lineage(_linked(cut_lineage(met, "other-pairs"), texts, n, percent), "other-links")
     if not more.isEmpty():
         parts = connected_components(links.unionByName(more))
