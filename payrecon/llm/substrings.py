@@ -1,11 +1,12 @@
 """Remove long byte strings that an earlier document already holds.
 
 A string of ``length`` bytes that also starts in a document with a smaller id is a copy.
-Texts are kept in blocks.  A first pass over the blocks finds which stretches can repeat
-at all, from one fingerprint per stretch.  Each block then sorts the suffixes that start
-in such stretches by the deep-shallow method, which groups its equal strings, and sends
-one hash for each of its distinct strings to the range of hashes it belongs to.  There
-the smallest document of every string is known, and the copies are reported back.
+Texts are kept in blocks.  Neighbouring strings with the same fingerprint form a segment,
+cut by content alone, so that copied text has the same segments except at its ends.
+Segments are compared first, by fingerprint and hash.  Only where segments with one
+fingerprint differ must single strings be compared: each block sorts the suffixes that
+start there by the deep-shallow method, which groups its equal strings, and sends one
+hash for each of them to be compared across blocks.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from payrecon.llm.words import _BYTE, Hasher
 from payrecon.session import cut_lineage
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+CHUNK = 1 << 17
 SHALLOW = 32
 FOLD = 4  # fingerprints of 32 bits are remembered 16 to a bit
 PARTS = 1024
@@ -173,18 +175,21 @@ class Block:
         Equal strings have equal fingerprints, and neighbours mostly share theirs.
         """
         self.prefix = self.hasher.prefix(_BYTE[self.data])
-        count = len(self.data) - gram + 1
-        if len(self.data) < length:
+        count = len(self.data) - length + 1
+        if count < 1:
             return np.zeros(0, np.int64), np.zeros(0, np.uint32)
-        places = np.arange(count)
-        least = (self.hasher.stretches(self.prefix, places, places + gram) >> np.uint64(32)).astype(np.uint32)
-        width, span = 1, length - gram + 1
-        while width < span:
-            step = min(width, span - width)
-            least = np.minimum(least[:-step], least[step:])
-            width += step
+        least = np.empty(count, np.uint32)
+        for first in range(0, count, CHUNK):  # small enough for the processor's cache
+            places = np.arange(first, min(first + CHUNK, count) + length - gram)
+            part = (self.hasher.stretches(self.prefix, places, places + gram) >> np.uint64(32)).astype(np.uint32)
+            width, span = 1, length - gram + 1
+            while width < span:
+                step = min(width, span - width)
+                part = np.minimum(part[:-step], part[step:])
+                width += step
+            least[first : first + len(part)] = part
         inside = np.ones(len(least), bool)
-        for end in self.ends:  # strings that would cross into the next document
+        for end in self.ends[:-1]:  # strings that would cross into the next document
             inside[max(end - length + 1, 0) : end] = False
         at = np.flatnonzero(inside)
         return at, least[at]
@@ -234,6 +239,73 @@ def _repeated_fingerprints(blocks: DataFrame, length: int, gram: int) -> np.ndar
     return bits
 
 
+ASKED = "range long, block long, mark binary, hash binary, id binary, begin binary, count binary"
+ANSWER = "block long, open boolean, begin binary, count binary"
+
+
+def _places(runs: list[dict]) -> np.ndarray:
+    """Every place of the given runs of neighbours."""
+    if not runs:
+        return np.zeros(0, np.int64)
+    begin, count = (np.concatenate([unpack(r[c]) for r in runs]) for c in ("begin", "count"))
+    return np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def _least_id(ids: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """The smallest id of each one's group; groups are numbered in order."""
+    return np.minimum.reduceat(ids, np.flatnonzero(np.diff(group, prepend=-1)))[group]
+
+
+def _groups(mark: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((value, mark))
+    return order, np.cumsum(np.concatenate([[0], (np.diff(value[order]) != 0) | (np.diff(mark[order]) != 0)]).astype(np.int64))
+
+
+def _ask(block: Block, begin: np.ndarray, count: np.ndarray, mark: np.ndarray, value: np.ndarray, ranges: int, group: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Messages of a block, one for each range of marks.
+
+    Copies of another document of the block are settled here and go along as a message
+    to nobody; only those of the smallest id are sent.
+    """
+    if not len(begin):
+        return
+    if group is None:
+        order, group = _groups(mark, value)
+        begin, count, mark, value = begin[order], count[order], mark[order], value[order]
+    ids = block.ids[np.searchsorted(block.ends, begin, "right")]
+    copy = ids > _least_id(ids, group)
+    to = np.where(copy, -1 - block.number, (mark >> np.uint32(32 - ranges.bit_length() + 1)).astype(np.int64))
+    order = np.lexsort((begin, to))
+    parts = np.split(order, np.flatnonzero(np.diff(to[order])) + 1)
+    columns = [[to[p[0]] for p in parts], [block.number] * len(parts), *([pack(x[p]) for p in parts] for x in (mark, value, ids, begin, count))]
+    kinds = [pa.int64(), pa.int64()] + [pa.binary()] * 5
+    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["range", "block", "mark", "hash", "id", "begin", "count"])
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """Which entries of one range also stand in a smaller document.
+
+    An entry stays open when it is no copy, but others with its mark have another hash.
+    """
+    if table.column("range")[0].as_py() < 0:
+        return pa.table({"block": table.column("block"), "open": [False] * len(table), "begin": table.column("begin"), "count": table.column("count")})
+    read = lambda name, kind=np.int64: [unpack(x, kind) for x in table.column(name).to_pylist()]
+    ids, begin, count = read("id"), read("begin"), read("count")
+    mark, value = np.concatenate(read("mark", np.uint32)), np.concatenate(read("hash", np.uint64))
+    order, group = _groups(mark, value)
+    copy, mixed = np.zeros(len(order), bool), np.zeros(len(order), bool)
+    flat = np.concatenate(ids)[order]
+    copy[order] = flat > _least_id(flat, group)
+    same = np.cumsum(np.diff(mark[order], prepend=mark[order[:1]]) != 0)
+    mixed[order] = (np.bincount(same[np.flatnonzero(np.diff(group, prepend=-1))]) > 1)[same]
+    cuts = np.cumsum([len(x) for x in ids])[:-1]
+    rows = []
+    for block, at, n, c, m in zip(table.column("block").to_pylist(), begin, count, np.split(copy, cuts), np.split(mixed, cuts)):
+        rows += [(block, is_open, pack(at[which]), pack(n[which])) for is_open, which in ((False, c), (True, m & ~c)) if which.any()]
+    kinds = {"block": pa.int64(), "open": pa.bool_(), "begin": pa.binary(), "count": pa.binary()}
+    return pa.table([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds.values())], names=list(kinds))
+
+
 def remove_repeated_strings(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, gram: int = 18, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -247,68 +319,48 @@ def remove_repeated_strings(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     blocks = cut_lineage(_blocks(texts, block_bytes), "text-blocks")
-    ranges = 1 << max(blocks.count() * 2 - 1, 63).bit_length()
+    ranges = 1 << max(blocks.count() - 1, 63).bit_length()
     bits = docs.sparkSession.sparkContext.broadcast(_repeated_fingerprints(blocks, length, gram))
-    shift = np.uint64(64 - ranges.bit_length() + 1)
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["block", "range", "hash", "id", "at"]
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _each_block(batches):
             at, least = block.fingerprints(length, gram)
-            slot = least >> np.uint32(FOLD)
-            at = at[(bits.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)]
-            if not len(at):
-                continue
-            order, string = sort_suffixes(block.data, at, length)
-            at = at[order]
-            ids = block.ids[np.searchsorted(block.ends, at, "right")]
-            starts = np.flatnonzero(np.diff(string, prepend=-1))
-            least_id = np.minimum.reduceat(ids, starts)[string]
-            copies = np.sort(at[ids > least_id])
-            yield pa.RecordBatch.from_arrays([pa.array([block.number]), pa.array([-1]), *(pa.array([x], pa.binary()) for x in (None, None, pack(copies)))], names)
-            at = np.sort(at[ids == least_id])
-            ids = block.ids[np.searchsorted(block.ends, at, "right")]
-            value = block.hasher.stretches(block.prefix, at, at + length)
-            to = (value >> shift).astype(np.int64)
-            by = np.argsort(to, kind="stable")
-            cuts = np.searchsorted(to[by], np.arange(ranges + 1))
-            full = np.flatnonzero(np.diff(cuts))
-            parts = [by[cuts[r] : cuts[r + 1]] for r in full]
-            # Six bytes of each hash travel; the range stands for the leading bits.
-            low = value.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(full), block.number)), pa.array(full), pa.array([low[p].tobytes() for p in parts], pa.binary()), pa.array([pack(ids[p]) for p in parts], pa.binary()), pa.array([pack(at[p]) for p in parts], pa.binary())],
-                names,
-            )
-
-    def answer(table: pa.Table) -> pa.Table:
-        low = [np.frombuffer(h, np.uint8).reshape(-1, 6) for h in table.column("hash").to_pylist()]
-        whole = np.zeros((sum(map(len, low)), 8), np.uint8)
-        whole[:, :6] = np.concatenate(low)
-        value = whole.view("<u8").ravel()
-        ids = np.concatenate([unpack(x) for x in table.column("id").to_pylist()])
-        order = np.argsort(value)
-        starts = np.flatnonzero(np.concatenate([[True], np.diff(value[order]) != 0]))
-        least = np.repeat(np.minimum.reduceat(ids[order], starts), np.diff(np.append(starts, len(order))))
-        copy = np.zeros(len(order), bool)
-        copy[order] = ids[order] > least
-        found = np.split(copy, np.cumsum([len(x) for x in low])[:-1])
-        at = [pack(unpack(x)[c]) for x, c in zip(table.column("at").to_pylist(), found)]
-        return pa.table({"block": table.column("block"), "at": pa.array(at, pa.binary())})
-
-    asked = cut_lineage(blocks.mapInArrow(ask, "block long, range long, hash binary, id binary, at binary"), "string-hashes")
-    told = asked.where("range >= 0").groupBy("range").applyInArrow(answer, "block long, at binary")
-    copies = told.unionByName(asked.where("range < 0").select("block", "at")).groupBy("block").agg(F.collect_list("at").alias("copies"))
+            first = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(least.astype(np.int64), prepend=-1) != 0))
+            count, mark = np.diff(np.append(first, len(at))), least[first]
+            slot = mark >> np.uint32(FOLD)
+            hit = (bits.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+            begin, count, mark = at[first][hit], count[hit], mark[hit]
+            yield from _ask(block, begin, count, mark, block.hasher.stretches(block.prefix, begin, begin + count + length - 1), ranges)
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                block = Block(batch, row, Hasher())
+                block.prefix = block.hasher.prefix(_BYTE[block.data])
+                at = _places(batch.column("runs")[row].as_py())
+                order, string = sort_suffixes(block.data, at, length)
+                at = at[order]
+                value = block.hasher.stretches(block.prefix, at, at + length)
+                yield from _ask(block, at, np.ones(len(at), np.int64), (value >> np.uint64(32)).astype(np.uint32), value, ranges, string)
+
+    def compared(asked: DataFrame, name: str) -> DataFrame:
+        return cut_lineage(asked.groupBy("range").applyInArrow(_answer, ANSWER), name)
+
+    def per_block(answers: DataFrame) -> DataFrame:
+        return answers.groupBy("block").agg(F.collect_list(F.struct("begin", "count")).alias("runs"))
+
+    whole = compared(blocks.mapInArrow(segments, ASKED), "segments")
+    single = compared(blocks.join(per_block(whole.where("open")), "block").mapInArrow(strings, ASKED), "strings")
+    copies = per_block(whole.unionByName(single).where("not open"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 block = Block(batch, row, Hasher())
                 gone = np.zeros(len(block.data) + 1, np.int32)
-                for part in batch.column("copies")[row].as_py() or ():
-                    at = unpack(part)
-                    gone[at] += 1
-                    gone[at + length] -= 1
+                at = _places(batch.column("runs")[row].as_py() or [])
+                gone[at] += 1
+                gone[at + length] -= 1
                 gone = np.cumsum(gone[:-1]) > 0
                 spans = np.flatnonzero(gone & ~np.concatenate([[False], gone[:-1]]))
                 # A removed run that goes on into the next document is one in each.
