@@ -307,7 +307,7 @@ def _answer(table: pa.Table) -> pa.Table:
 
 
 def remove_repeated_strings(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, gram: int = 18, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, gram: int = 32, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """(``id_col``, n_bytes, n_removed, n_spans, kept) for every document.
 
@@ -315,7 +315,7 @@ def remove_repeated_strings(
     document with a smaller id, judged on the texts as given; ``kept`` holds the other
     bytes.  Matches never cross documents, and texts shorter than ``length`` stay whole.
     A null text is empty; null ids count as the largest; rows with the same id do not
-    remove from each other.  ``length`` is at least 18 and above ``gram``.
+    remove from each other.  ``length`` is at least 32 and above ``gram``.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     blocks = cut_lineage(_blocks(texts, block_bytes), "text-blocks")
