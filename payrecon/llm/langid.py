@@ -80,7 +80,7 @@ class LanguageModel:
             starts = np.concatenate([np.arange(a, max(b - 4, a + 1), WINDOW) for a, b in zip(begins, ends)])
             owner = np.repeat([i for i, _ in parts], [max(-(-len(p) // WINDOW), 1) for _, p in parts])
             length = np.diff(np.append(starts, ends[-1]))
-            data = np.frombuffer(b"".join(p + b"    " for _, p in parts), np.uint8)
+            data = np.frombuffer(b"".join([*(p + b"    " for _, p in parts), b"    "]), np.uint8)
             np.add.at(out, owner, self.windows(data, starts, tables) * length[:, None])
 
         for i, text in enumerate(texts):

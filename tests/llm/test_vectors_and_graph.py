@@ -1,0 +1,28 @@
+"""Near-duplicate vectors and components against brute force on small made-up rows."""
+
+import numpy as np
+
+from payrecon.llm.graph import connected_components
+from payrecon.llm.vectors import near_duplicate_vectors
+
+
+def test_components_of_a_path_a_star_and_loops(spark):
+    edges = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (None, 3), (50, 50)]
+    got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert got == {i: 0 for i in range(1, 21)} | {100 + i: 100 for i in range(1, 30)}
+
+
+def test_links_match_brute_force(spark):
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(40, 16))
+    vectors = np.concatenate([centres + rng.normal(scale=0.1, size=centres.shape) for _ in range(10)] + [centres[:1]] * 30)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    rows += [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] * 16), (904, [1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r for r in near_duplicate_vectors(df, leaf_rows=60, block_rows=40).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    close = unit @ unit.T >= 0.95
+    links = close.sum(axis=1) - 1
+    found = np.array([got[i]["n_links"] for i in range(len(vectors))])
+    assert (found <= links).all() and found.sum() >= 0.9 * links.sum()
+    assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(900, 905))
