@@ -460,22 +460,22 @@ def match_nearest_iterated(
     expected: DataFrame,
     params: ReconParams,
     materialize=None,
-    max_rounds: int | None = None,
 ) -> DataFrame:
     """Nearest-amount matching repeated until a round forms no new pair.
 
     Round 1 is :func:`match_nearest`; each later round runs the same rule on the
     deposits and expected rows no earlier round paired (removed by plain key
     equality, as between the cascade's tiers).  Pairs carry ``Ronda``.  Each
-    round is one distributed job whose pairs are stored once; ``max_rounds``
-    only guards against runaway loops and is off by default.
+    round is one distributed job whose pairs are stored once.  Pairs never cross
+    pay dates, so a date that forms no pair in a round is finished and only the
+    others are searched again.
     """
     materialize = materialize or cut_lineage
     d = materialize(deposits.select(*DEPOSIT_ROW), "iter-deposits")
     e = materialize(expected.select(*EXPECTED_ROW), "iter-expected")
     rounds = []
     n = 0
-    while max_rounds is None or n < max_rounds:
+    while True:
         n += 1
         pairs = materialize(
             match_nearest(d, e, params).withColumn("Ronda", F.lit(n)), f"iter-round-{n}"
@@ -483,7 +483,8 @@ def match_nearest_iterated(
         if pairs.isEmpty():
             break
         rounds.append(pairs)
-        d, e = remove_matched(d, e, pairs)
+        active = pairs.select("FechaPago").distinct()
+        d, e = (x.join(active, "FechaPago", "left_semi") for x in remove_matched(d, e, pairs))
         d, e = materialize(d, "iter-deposits"), materialize(e, "iter-expected")
     if not rounds:
         return pairs

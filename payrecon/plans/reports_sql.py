@@ -1,125 +1,13 @@
 """Reference SQL of the report and data-quality jobs, for checking them with DuckDB.
 
-Reports over the reconciliation reuse its common table expressions; the rest
-read the input tables directly.  Parameters are the defaults.
+They read the input tables directly.  Parameters are the defaults.
 """
 
-from payrecon.plans.reconciliation_sql import RECONCILIATION_CTES
-
-
-def _with(select: str) -> str:
-    return "WITH " + RECONCILIATION_CTES + select
-
 
 def _money(expr: str) -> str:
     return f"CAST(ROUND({expr}, 2) AS DECIMAL(18, 2))"
 
 
-STATUS_COUNTS_BY_DATE_SQL = _with(
-    f"""SELECT FechaPago, TipoObs, COUNT(*) AS Lineas, {_money('SUM(ImporteBancoSuc)')} AS Banco,
-              {_money('SUM(COALESCE(ImporteEsperadoSuc, 0))')} AS Esperado,
-              {_money('SUM(VarCalc)')} AS Variacion
-       FROM lines GROUP BY FechaPago, TipoObs"""
-)
-BRANCH_VARIANCE_BY_MONTH_SQL = _with(
-    f"""SELECT IdSuc, strftime(FechaPago, '%Y-%m') AS Mes, COUNT(*) AS Lineas,
-              {_money('SUM(ImporteBancoSuc)')} AS Banco,
-              {_money('SUM(COALESCE(ImporteEsperadoSuc, 0))')} AS Esperado,
-              {_money('SUM(VarCalc)')} AS Variacion,
-              COUNT(*) FILTER (WHERE TipoObs = 'CON_DIFERENCIA') AS ConDiferencia
-       FROM lines WHERE IdSuc IS NOT NULL GROUP BY IdSuc, Mes"""
-)
-SEGMENT_SETTLEMENT_SUMMARY_SQL = _with(
-    f"""SELECT Segmento, TipoObs, COUNT(*) AS Lineas, {_money('SUM(VarCalc)')} AS Variacion,
-              {_money('SUM(abs(VarCalc))')} AS VariacionAbs
-       FROM lines GROUP BY Segmento, TipoObs"""
-)
-PLATFORM_FEE_BY_MONTH_SQL = _with(
-    f"""SELECT strftime(FechaPago, '%Y-%m') AS Mes, COUNT(*) AS Lineas,
-              {_money('SUM(ImporteEsperadoSuc - ImporteBancoSuc)')} AS Comision,
-              COUNT(*) FILTER (WHERE Observacion = 'UBER remanente match') AS DesdeNearest
-       FROM lines WHERE TipoObs = 'OK_FEE' GROUP BY Mes"""
-)
-FEE_BAND_DRIFT_SQL = _with(
-    f"""SELECT Mes, COUNT(*) AS Pares,
-              COUNT(*) FILTER (WHERE abs(abs(Gap) - 13.92) <= 0.75) AS EnBanda,
-              COUNT(*) FILTER (WHERE abs(Gap) > 13.92 + 0.75) AS SobreBanda,
-              COUNT(*) FILTER (WHERE abs(Gap) < 13.92 - 0.75) AS BajoBanda,
-              {_money('SUM(Gap)')} AS GapTotal,
-              {_money('MIN(Gap) FILTER (WHERE k >= CEIL(0.25 * n))')} AS GapP25,
-              {_money('MIN(Gap) FILTER (WHERE k >= CEIL(0.50 * n))')} AS GapP50,
-              {_money('MIN(Gap) FILTER (WHERE k >= CEIL(0.75 * n))')} AS GapP75
-       FROM (SELECT strftime(FechaPago, '%Y-%m') AS Mes, ImporteEsperadoSuc - ImporteBancoSuc AS Gap,
-                    ROW_NUMBER() OVER (PARTITION BY strftime(FechaPago, '%Y-%m')
-                                       ORDER BY ImporteEsperadoSuc - ImporteBancoSuc) AS k,
-                    COUNT(*) OVER (PARTITION BY strftime(FechaPago, '%Y-%m')) AS n
-             FROM pairs WHERE Observacion IN ('UBER fee match', 'UBER remanente match'))
-       GROUP BY Mes"""
-)
-UNMATCHED_EXPECTED_AGING_SQL = _with(
-    f"""SELECT Antiguedad, COUNT(*) AS Filas, {_money('SUM(ImporteEsperado)')} AS Importe
-       FROM (SELECT ImporteEsperado,
-                    CASE WHEN DATE '2026-03-15' - FechaPago < 0 THEN 'FUTURO'
-                         WHEN DATE '2026-03-15' - FechaPago <= 7 THEN '0-7'
-                         WHEN DATE '2026-03-15' - FechaPago <= 30 THEN '8-30'
-                         WHEN DATE '2026-03-15' - FechaPago <= 60 THEN '31-60'
-                         ELSE '>60' END AS Antiguedad
-             FROM e3)
-       GROUP BY Antiguedad"""
-)
-SURPLUS_DEPOSITS_BY_MONTH_SQL = _with(
-    f"""SELECT strftime(FechaPago, '%Y-%m') AS Mes, COUNT(*) AS Depositos,
-              {_money('SUM(ImporteBancoSuc)')} AS Importe,
-              COUNT(*) FILTER (WHERE ImporteBancoSuc < 0) AS Negativos
-       FROM exceptions WHERE Observacion = 'UBER sobrante banco (sin match)' GROUP BY Mes"""
-)
-TOP_VARIANCE_LINES_SQL = _with(
-    """SELECT * FROM (
-         SELECT l.*, CAST((SELECT COUNT(*) FROM lines m WHERE abs(m.VarCalc) > abs(l.VarCalc)) + 1
-                          AS INTEGER) AS Rango
-         FROM lines l) WHERE Rango <= 100"""
-)
-BRANCH_MATCH_RATE_SQL = _with(
-    """SELECT IdSuc, COALESCE(p.n, 0) AS Pareados, COALESCE(r.n, 0) AS Pendientes,
-              CAST(COALESCE(p.n, 0) AS DOUBLE) / (COALESCE(p.n, 0) + COALESCE(r.n, 0)) AS Tasa
-       FROM (SELECT IdSuc, COUNT(*) AS n FROM pairs WHERE IdSuc IS NOT NULL GROUP BY IdSuc) p
-       FULL JOIN (SELECT IdSuc, COUNT(*) AS n FROM e3 WHERE IdSuc IS NOT NULL GROUP BY IdSuc) r
-       USING (IdSuc)"""
-)
-EXPECTED_VS_BANK_DAILY_SQL = _with(
-    f"""SELECT FechaPago, {_money('COALESCE(e.s, 0)')} AS Esperado,
-              {_money('COALESCE(b.s, 0)')} AS Banco,
-              {_money('COALESCE(b.s, 0) - COALESCE(e.s, 0)')} AS Diferencia
-       FROM (SELECT FechaPago, SUM(ImporteEsperado) AS s FROM exp_pos GROUP BY FechaPago) e
-       FULL JOIN (SELECT FechaPago, SUM(ImporteBanco) AS s FROM deposits GROUP BY FechaPago) b
-       USING (FechaPago)"""
-)
-PAYOUT_LAG_PROFILE_SQL = _with(
-    """SELECT CAST(isodow(FechaBase) - 1 AS INTEGER) AS DiaSemanaBase,
-              CAST(FechaPago - FechaBase AS INTEGER) AS Dias, COUNT(*) AS Grupos
-       FROM exp_norm GROUP BY DiaSemanaBase, Dias"""
-)
-HOLIDAY_SHIFTED_PAYOUTS_SQL = _with(
-    f"""SELECT FechaPago, COUNT(*) AS Grupos, {_money('SUM(ImporteEsperado)')} AS Importe
-       FROM (SELECT *, FechaBase + CASE WHEN isodow(FechaBase) = 5 THEN 3 ELSE 1 END AS a
-             FROM exp_norm) x
-       WHERE FechaPago > a + CASE isodow(a) WHEN 6 THEN 2 WHEN 7 THEN 1 ELSE 0 END
-       GROUP BY FechaPago"""
-)
-LATE_ORDER_REPORTS_SQL = _with(
-    f"""SELECT FechaPagoFila AS FechaPago, COUNT(*) AS Pedidos,
-              {_money('SUM(PagoSucursal)')} AS Importe,
-              CAST(MAX(CAST(Recibido AS DATE) - FechaPagoFila) AS INTEGER) AS MaxDiasTarde
-       FROM (SELECT o.*, (SELECT MIN(c.Fecha) FROM treasury_calendar c
-                          WHERE c.DiaHabil = 1 AND c.Fecha >= o.PagoAnchor) AS FechaPagoFila
-             FROM (SELECT Recibido, PagoSucursal,
-                          CAST(Fecha AS DATE) + CASE isodow(CAST(Fecha AS DATE))
-                              WHEN 5 THEN 3 WHEN 6 THEN 2 ELSE 1 END AS PagoAnchor
-                   FROM platform_orders
-                   WHERE Fecha >= TIMESTAMP '2025-12-02 00:00:00' AND Plataforma = 'UBER') o) x
-       WHERE CAST(Recibido AS DATE) > FechaPagoFila
-       GROUP BY FechaPagoFila"""
-)
 DAILY_BRANCH_SALES_SQL = f"""
 SELECT Plataforma, Sucursal, CAST(Fecha AS DATE) AS FechaOper, COUNT(*) AS Pedidos,
        {_money('SUM(PagoSucursal)')} AS Importe,
@@ -135,21 +23,6 @@ SELECT CLASIFICACION, strftime(Fecha, '%Y-%m') AS Mes, COUNT(*) AS Movimientos,
        COUNT(*) FILTER (WHERE Total < 0) AS Negativos
 FROM bank_movements GROUP BY CLASIFICACION, Mes
 """
-PENDING_PAYOUTS_BY_BRANCH_SQL = _with(
-    f"""SELECT IdSuc, Sucursal, COUNT(*) AS Grupos, {_money('SUM(ImporteEsperado)')} AS Importe,
-              MAX(FechaPago) AS UltimoPago
-       FROM exp_norm WHERE ImporteEsperado <= 0 GROUP BY IdSuc, Sucursal"""
-)
-UNMAPPED_BRANCH_NAMES_SQL = _with(
-    f"""SELECT SucursalOrigen, COUNT(*) AS Grupos, {_money('SUM(ImporteEsperado)')} AS Importe,
-              MIN(FechaPago) AS PrimerPago, MAX(FechaPago) AS UltimoPago
-       FROM exp_norm WHERE FuenteMapeo = 'SIN_MAPEO' GROUP BY SucursalOrigen"""
-)
-TRACE_KEY_COLLISIONS_SQL = _with(
-    f"""SELECT Rastreo, COUNT(*) AS Filas, list_sort(list_distinct(list(SucursalOrigen))) AS Origenes,
-              {_money('SUM(ImporteEsperado)')} AS Importe
-       FROM exp_norm WHERE Rastreo IS NOT NULL GROUP BY Rastreo HAVING COUNT(*) > 1"""
-)
 BRANCH_NAME_CONFLICTS_SQL = """
 WITH active AS (SELECT * FROM branch_catalog WHERE Estatus = '1'),
 names AS (SELECT DISTINCT Sucursal AS n FROM platform_orders WHERE Sucursal IS NOT NULL),
@@ -172,11 +45,6 @@ SELECT IdPedido, COUNT(*) AS Filas, MAX(Sucursal) AS Sucursal, MAX(Fecha) AS Fec
        MAX(PagoSucursal) AS PagoSucursal
 FROM platform_orders GROUP BY IdPedido HAVING COUNT(*) > 1
 """
-JOURNAL_ACCOUNT_TOTALS_SQL = _with(
-    f"""SELECT CodigoCuenta, NombreCuenta, TipoLinea, strftime(FechaPago, '%Y-%m') AS Mes,
-              COUNT(*) AS Lineas, {_money('SUM(Debe)')} AS Debe, {_money('SUM(Haber)')} AS Haber
-       FROM journal GROUP BY CodigoCuenta, NombreCuenta, TipoLinea, Mes"""
-)
 
 UNMAPPED_NAME_SUGGESTIONS_SQL = """
 WITH active AS (SELECT * FROM branch_catalog WHERE Estatus = '1'),

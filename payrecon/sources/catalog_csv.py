@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrecon.functions.cleaning import MISSING_TOKENS, missing_to_null
+from payrecon.sources.sinks import CSV_QUOTING, write_table
 
 CATALOG_SCHEMA = "Id bigint, Categoria string"
 
@@ -21,12 +22,9 @@ def read_catalog_csv(
     With ``schema=None`` the column types are inferred.  Spark keeps tokens such
     as ``NA`` as text, so the usual missing-value tokens are mapped to null here,
     comparing exactly (``' NA'`` and ``'na'`` stay text).  Surrounding spaces of
-    other values are kept.
+    other values are kept.  Quoted values may hold doubled quotes and line breaks.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    reader = reader.option("ignoreLeadingWhiteSpace", False).option(
-        "ignoreTrailingWhiteSpace", False
-    )
+    reader = spark.read.options(header=True, mode="PERMISSIVE", multiLine=True, **CSV_QUOTING)
     reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
     df = reader.csv(path)
     text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
@@ -41,11 +39,4 @@ def write_catalog_csv(df: DataFrame, path: str) -> None:
     Null cells are written empty and unquoted; empty texts as a quoted empty
     string; spaces around values are kept.
     """
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("quoteAll", True)
-        .csv(path)
-    )
+    write_table(df, path, "csv")

@@ -5,11 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+# Standard quoting, for readers and writers alike.
+CSV_QUOTING = {
+    "escape": '"',
+    "quoteAll": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = True) -> None:
-    """Replace the table at ``path`` with ``df`` (CSV gets a header, no index)."""
+    """Replace the table at ``path`` with ``df`` (CSV gets a header, no index).
+
+    CSV keeps spaces around texts, doubles quotes inside them and quotes every
+    value, so that line breaks, empty texts and nulls read back as they were.
+    """
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", header)
+        writer = writer.options(header=header, **CSV_QUOTING)
     writer.save(path)
 
 

@@ -28,13 +28,27 @@ def test_forecast_repeats_a_stable_weekday_profile(spark):
     # A payout with no amount is ignored by the profile.
     rows.append((start, "Centro", start, "Centro", 1, "A", "CAT_UBER", "nul", None))
     expected = spark.createDataFrame(rows, EXPECTED_DDL)
-    got = payout_forecast(expected, calendar(spark, start, 120), history_weeks=4, horizon_weeks=2)
+    got = payout_forecast(expected, calendar(spark, start, 120), horizon_weeks=2)
     out = {r.FechaBase: r.Pronostico for r in got.collect()}
     assert len(out) == 10
     for d, v in out.items():
         assert v == D("100.00") + d.weekday() * 10
 
 
+def test_forecast_covers_unmapped_branches_and_old_payouts(spark):
+    monday = date(2026, 1, 5)
+    old, recent = monday - timedelta(weeks=12), monday
+    rows = [
+        (old, "Vieja", old, "Vieja", 7, "A", "CAT_UBER", "a", D("70.00")),
+        (recent, "Sin mapa", recent, None, None, None, None, "b", D("30.00")),
+        (recent - timedelta(weeks=4), "Sin mapa", old, None, None, None, None, "c", D("60.00")),
+    ]
+    expected = spark.createDataFrame(rows, EXPECTED_DDL)
+    got = payout_forecast(expected, calendar(spark, monday, 60), half_life_weeks=4, horizon_weeks=1).collect()
+    assert {(r.IdSuc, r.Pronostico, r.Observaciones) for r in got} >= {(7, D("70.00"), 1)}
+    assert any(r.IdSuc is None for r in got)
+
+
 def test_classifier_held_out_accuracy(spark):
     # Made-up payment descriptions with category-specific words.
     words = {"renta": ["renta local", "pago renta mensual"], "luz": ["recibo luz", "luz cfe"]}
