@@ -26,8 +26,12 @@ from payrecon.session import cut_lineage
 
 # White space as the tokenizers see it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# ASCII letters before a blank or plain punctuation are a word that the model can encode
+# by itself; anything else runs up to the next white space.
+LETTERS = "[A-Za-z]+(?=[ \\n,.;:!?]|\\Z)"
 # A word takes the one blank before it; the last blank of a longer run goes to the next word.
-WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+WORDS = re.compile(f" ?{LETTERS}| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+PLAIN = re.compile(" ?[A-Za-z]+")
 
 
 class WordTable:
@@ -36,10 +40,11 @@ class WordTable:
     Ids are kept as the bytes of native 32-bit integers.
     """
 
-    def __init__(self, tokenizer_json: str, common: dict[str, bytes] | None = None, words: re.Pattern = WORDS, keep: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, common: dict[str, bytes] | None = None, words: re.Pattern = WORDS, keep: int = 300_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.lower = '"Lowercase"' in tokenizer_json
         special = [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.words, self.keep, self.common = words, keep, common or {}
@@ -56,9 +61,18 @@ class WordTable:
         """Encode those words that are not in the table yet."""
         if len(self.seen) > self.keep:
             self.seen.clear()
-        new = [w for w in words if w not in self.common and w not in self.seen]
-        for i in range(0, len(new), 50_000):
-            part = new[i : i + 50_000]
+        other, tokenize = [], self.tokenizer.model.tokenize
+        for w in words:
+            if w in self.common or w in self.seen:
+                continue
+            if PLAIN.fullmatch(w):
+                # Byte-level vocabularies write a blank as this letter.
+                piece = (w.lower() if self.lower else w).replace(" ", "\u0120")
+                self.seen[w] = array("i", [t.id for t in tokenize(piece)]).tobytes()
+            else:
+                other.append(w)
+        for i in range(0, len(other), 5000):
+            part = other[i : i + 5000]
             self.seen.update(zip(part, (array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False))))
 
     def ids(self, words: list[str]) -> list[bytes]:
@@ -121,8 +135,8 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(tokenizer_json, common.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
                 words = [table.split(t or "") for t in part.column(1).to_pylist()]
                 table.learn(set().union(*words))
                 yield pa.RecordBatch.from_arrays([part.column(0), id_lists([b"".join(table.ids(ws)) for ws in words])], ["id", "ids"])
@@ -151,8 +165,8 @@ def decode_documents(encoded: DataFrame, tokenizer_json: str, id_col: str = "doc
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
                 texts = [b"".join([pieces[i] for i in (ids or ())]).decode("utf-8", "replace") for ids in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string()), *part.columns[2:]], ["id", "text", *keep])
 

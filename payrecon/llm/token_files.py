@@ -1,7 +1,7 @@
 """Token ids stored as wavelet matrices: compressed files that can be searched in place.
 
-Each shard holds a range of documents in id order, cut into segments of about a million
-tokens.  A segment keeps one bit-plane per bit of the token ids; ranks over the planes
+Each shard holds a range of documents in id order, cut into segments of about half a
+million tokens.  A segment keeps one bit-plane per bit of the token ids; ranks over the planes
 give any token, the count of a token and the places where it occurs without decoding the
 rest.
 """
@@ -18,15 +18,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payrecon.llm.bpe import SPACE, WordTable, read_tokenizer
+from payrecon.llm.bpe import LETTERS, SPACE, WordTable, read_tokenizer
 from payrecon.session import scratch_folder
 
-SEGMENT_TOKENS = 1 << 20
+SEGMENT_TOKENS = 1 << 19
 SEGMENT = pa.schema(
     {"shard": pa.int32(), "segment": pa.int32(), "n_tokens": pa.int64(), "ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()), "planes": pa.binary()}
 )
 # White space only separates words in this vocabulary.
-BARE_WORDS = re.compile(f"[^{SPACE}]+")
+BARE_WORDS = re.compile(f"{LETTERS}|[^{SPACE}]+")
 
 
 class WaveletMatrix:
