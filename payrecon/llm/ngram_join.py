@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrecon.llm.graph import connected_components
@@ -27,6 +27,7 @@ from payrecon.session import cut_lineage
 LEVEL_BITS = 24
 FILTER_BITS = 27
 HUBS = 6
+COLUMNS_PER_BLOCK = 2_000_000
 
 
 def shingle_sets(texts: pa.Array, n: int, hasher: Hasher) -> Iterator[np.ndarray]:
@@ -91,37 +92,132 @@ def _common_levels(grams: DataFrame, most: int = 1_000_000) -> np.ndarray:
     return levels
 
 
-def _first_columns(docs: DataFrame, n: int, percent: int, levels) -> DataFrame:
-    """(gram, node, size, place): the columns in which each distinct text must meet its like."""
+def _first_columns(texts: pa.Array, n: int, percent: int, levels: np.ndarray, hasher: Hasher, seen: set) -> Iterator[tuple[np.ndarray, int, int]]:
+    """(columns, node, size) of each new text: the columns in which it must meet its like."""
+    for grams in shingle_sets(texts, n, hasher):
+        if not len(grams) or (key := _set_key(grams)) in seen:
+            continue
+        seen.add(key)
+        order = np.argsort(levels[grams >> np.uint64(64 - LEVEL_BITS)], kind="stable")
+        needed = -(-percent * len(grams) // 100)
+        yield grams[order[: len(grams) - needed + 1]], key, len(grams)
+
+
+def _listed(parts: list[tuple[np.ndarray, int, int]]) -> tuple[np.ndarray, ...]:
+    """Per column of all texts: its n-gram, the text's number in ``parts``, and its place there."""
+    count = [len(g) for g, _, _ in parts]
+    place = np.concatenate([np.arange(c, dtype=np.int32) for c in count])
+    return np.concatenate([g for g, _, _ in parts]), np.repeat(np.arange(len(parts), dtype=np.int32), count), place
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compress integers byte plane by byte plane, so that small ones take little room."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: pa.Scalar, count: int, kind) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data.as_buffer(), count * size, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, count).T).view(kind).ravel()
+
+
+SHARED = "gram long, node long, size int, place int, hub long, hub_size int, hub_place int"
+
+
+def _hub_rank(gram: np.ndarray, node: np.ndarray) -> np.ndarray:
+    return mix(node.view(np.uint64) + gram % np.uint64(HUBS))
+
+
+def _rare_columns(docs: DataFrame, n: int, percent: int, levels, hot: int, blocks: int) -> DataFrame:
+    """The columns, below level ``hot``, that several texts share, each with its hub.
+
+    The matrix is cut into ``blocks`` ranges of n-grams.  A task packs its part of each
+    range, and one group per range finds the columns with more than one text.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, seen = Hasher(), set()
+        hasher, seen, parts, held = Hasher(), set(), [], 0
+
+        def flush() -> pa.RecordBatch:
+            gram, row, place = _listed(parts)
+            rare = levels.value[gram >> np.uint64(64 - LEVEL_BITS)] < hot
+            gram, row, place = gram[rare], row[rare], place[rare]
+            order = np.argsort(gram)
+            gram, row, place = gram[order], row[order], place[order]
+            node, size = (np.array([p[i] for p in parts], np.int64) for i in (1, 2))
+            block = ((gram >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
+            number, start = np.unique(block, return_index=True)
+            out = []
+            for k, a, b in zip(number, start, [*start[1:], len(gram)]):
+                rows, local = np.unique(row[a:b], return_inverse=True)
+                out.append((int(k), int(b - a), len(rows), _pack(np.diff(gram[a:b], prepend=np.uint64(0))), _pack(local.astype(np.int32)), _pack(place[a:b]), _pack(node[rows]), _pack(size[rows].astype(np.int32))))
+            return pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in out], schema)
+
         for batch in batches:
-            parts: list[tuple[np.ndarray, int, int]] = []
-            held = 0
-
-            def flush() -> pa.RecordBatch:
-                count = [len(g) for g, _, _ in parts]
-                place = np.concatenate([np.arange(c, dtype=np.int32) for c in count])
-                node, size = (np.repeat(np.array([p[i] for p in parts], np.int64), count) for i in (1, 2))
-                grams = np.concatenate([g for g, _, _ in parts]).view(np.int64)
-                return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(node), pa.array(size.astype(np.int32)), pa.array(place)], ["gram", "node", "size", "place"])
-
-            for grams in shingle_sets(batch.column(0), n, hasher):
-                if not len(grams) or (key := _set_key(grams)) in seen:
-                    continue
-                seen.add(key)
-                order = np.argsort(levels.value[grams >> np.uint64(64 - LEVEL_BITS)], kind="stable")
-                needed = -(-percent * len(grams) // 100)
-                parts.append((grams[order[: len(grams) - needed + 1]], key, len(grams)))
-                held += len(parts[-1][0])
-                if held > 200_000:
+            for part in _first_columns(batch.column(0), n, percent, levels.value, hasher, seen):
+                parts.append(part)
+                held += len(part[0])
+                if held >= 2_000_000:
                     yield flush()
                     parts, held = [], 0
-            if parts:
-                yield flush()
+        if parts:
+            yield flush()
+
+    def meet(table: pa.Table) -> pa.Table:
+        found = []
+        for b in range(table.num_rows):
+            count, rows = table["columns"][b].as_py(), table["rows"][b].as_py()
+            local = _unpack(table["row"][b], count, np.int32)
+            found.append((
+                np.cumsum(_unpack(table["gram"][b], count, np.uint64), dtype=np.uint64),
+                _unpack(table["node"][b], rows, np.int64)[local],
+                _unpack(table["size"][b], rows, np.int32)[local],
+                _unpack(table["place"][b], count, np.int32),
+            ))
+        gram, node, size, place = (np.concatenate(c) for c in zip(*found))
+        del found
+        # Only columns met twice can be shared; copies of a text in several tasks count once.
+        order = np.argsort(gram, kind="stable")
+        same = np.diff(gram[order]) == 0
+        order = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
+        order = order[np.lexsort((node[order], _hub_rank(gram[order], node[order]), gram[order]))]
+        gram, node, size, place = gram[order], node[order], size[order], place[order]
+        new = np.ones(len(gram), bool)
+        new[1:] = (gram[1:] != gram[:-1]) | (node[1:] != node[:-1])
+        gram, node, size, place = gram[new], node[new], size[new], place[new]
+        _, first, count = np.unique(gram, return_index=True, return_counts=True)
+        hub, many = np.repeat(first, count), np.repeat(count, count) > 1
+        columns = (gram.view(np.int64), node, size, place, node[hub], size[hub], place[hub])
+        return pa.table([pa.array(c[many]) for c in columns], ["gram", "node", "size", "place", "hub", "hub_size", "hub_place"])
+
+    packed = ["gram", "row", "place", "node", "size"]
+    schema = pa.schema([("block", pa.int32()), ("columns", pa.int32()), ("rows", pa.int32()), *((c, pa.binary()) for c in packed)])
+    cut = docs.select("text").mapInArrow(read, "block int, columns int, rows int, " + ", ".join(f"{c} binary" for c in packed))
+    return cut.groupBy("block").applyInArrow(meet, SHARED)
+
+
+def _hot_columns(docs: DataFrame, n: int, percent: int, levels, hot: int) -> DataFrame:
+    """The columns of level ``hot`` and above, each with its hub; no task holds a whole column."""
 
-    return docs.select("text").mapInArrow(read, "gram long, node long, size int, place int")
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, seen = Hasher(), set()
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                parts = list(_first_columns(batch.column(0).slice(start, 500), n, percent, levels.value, hasher, seen))
+                if not parts:
+                    continue
+                gram, row, place = _listed(parts)
+                common = levels.value[gram >> np.uint64(64 - LEVEL_BITS)] >= hot
+                gram, row, place = gram[common], row[common], place[common]
+                node, size = (np.array([p[i] for p in parts], np.int64)[row] for i in (1, 2))
+                rank = _hub_rank(gram, node).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (gram.view(np.int64), node, size.astype(np.int32), place, rank)], ["gram", "node", "size", "place", "rank"])
+
+    columns = cut_lineage(docs.select("text").mapInArrow(read, "gram long, node long, size int, place int, rank long").distinct(), "hot-columns")
+    hubs = columns.groupBy("gram").agg(F.min(F.struct("rank", "node", "size", "place")).alias("h"))
+    hubs = hubs.select("gram", F.col("h.node").alias("hub"), F.col("h.size").alias("hub_size"), F.col("h.place").alias("hub_place"))
+    return columns.drop("rank").join(hubs, "gram")
 
 
 def _node_filter(nodes: DataFrame) -> np.ndarray:
@@ -134,58 +230,63 @@ def _node_filter(nodes: DataFrame) -> np.ndarray:
     return bits
 
 
-def _full_rows(docs: DataFrame, n: int, nodes: DataFrame) -> DataFrame:
-    """(node, grams): the full n-gram sets of the given nodes."""
+def _node_texts(docs: DataFrame, n: int, nodes: DataFrame) -> DataFrame:
+    """(node, packed, bytes): the compressed text of each given node, far smaller than its n-grams."""
     wanted = docs.sparkSession.sparkContext.broadcast(_node_filter(nodes))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, seen, bits = Hasher(), set(), wanted.value
         for batch in batches:
-            keys, rows = [], []
-            for grams in shingle_sets(batch.column(0), n, hasher):
-                if not len(grams) or (key := _set_key(grams)) in seen:
-                    continue
-                slot = (key & (1 << 64) - 1) >> (64 - FILTER_BITS)
-                if bits[slot >> 3] >> (slot & 7) & 1:
-                    seen.add(key)
-                    keys.append(key)
-                    rows.append(grams.tobytes())
-                    if len(rows) >= 500:
-                        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(rows, pa.binary())], ["node", "grams"])
-                        keys, rows = [], []
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(rows, pa.binary())], ["node", "grams"])
-
-    found = docs.select("text").mapInArrow(read, "node long, grams binary")
-    return found.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("grams").alias("grams"))
+            for start in range(0, batch.num_rows, 500):
+                texts, found = batch.column(0).slice(start, 500), []
+                for row, grams in enumerate(shingle_sets(texts, n, hasher)):
+                    if not len(grams) or (key := _set_key(grams)) in seen:
+                        continue
+                    slot = (key & (1 << 64) - 1) >> (64 - FILTER_BITS)
+                    if bits[slot >> 3] >> (slot & 7) & 1:
+                        seen.add(key)
+                        text = texts[row].as_buffer()
+                        found.append({"node": key, "packed": pa.compress(text, "zstd", asbytes=True), "bytes": text.size})
+                yield pa.RecordBatch.from_pylist(found, schema)
+
+    schema = pa.schema([("node", pa.int64()), ("packed", pa.binary()), ("bytes", pa.int64())])
+    found = docs.select("text").mapInArrow(read, "node long, packed binary, bytes long")
+    return found.join(nodes, "node", "left_semi").groupBy("node").agg(F.first(F.struct("packed", "bytes")).alias("text"))
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Those pairs (a, b) whose exact overlap reaches the threshold."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    rows = cut_lineage(_full_rows(docs, n, nodes), "full-rows")
+    texts = cut_lineage(_node_texts(docs, n, nodes), "node-texts")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
+
+        def sets(column: pa.StructArray) -> Iterator[np.ndarray]:
+            packed, size = column.field("packed"), column.field("bytes").to_pylist()
+            return shingle_sets(pa.array([pa.decompress(t.as_buffer(), s, "zstd", asbytes=True) for t, s in zip(packed, size)], pa.large_binary()), n, hasher)
+
         for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    one = rows.select(F.col("node").alias("a"), F.col("grams").alias("x"))
-    two = rows.select(F.col("node").alias("b"), F.col("grams").alias("y"))
+            for start in range(0, batch.num_rows, 200):
+                part, keep = batch.slice(start, 200), []
+                for x, y in zip(sets(part.column("x")), sets(part.column("y"))):
+                    both = len(np.intersect1d(x, y, assume_unique=True))
+                    keep.append(100 * both >= percent * (len(x) + len(y) - both))
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    one = texts.select(F.col("node").alias("a"), F.col("text").alias("x"))
+    two = texts.select(F.col("node").alias("b"), F.col("text").alias("y"))
     return pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y").mapInArrow(count, "a long, b long")
 
 
-def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 75) -> DataFrame:
+def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 75, hot: int = 13) -> DataFrame:
     """(``id_col``, n_shingles, component_id) of every document.
 
     Texts are compared by their distinct word ``n``-grams, A to Z in lower case; a text
     with fewer words is one n-gram.  Two documents link when their shared n-grams are at
     least ``percent`` of all that either holds; a component is named by its smallest id.
     Null, empty and blank texts have no n-grams and link with nothing.  Repeated rows
-    come back once each.
+    come back once each.  N-grams in 2 ** ``hot`` texts or more are spread over all tasks.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
@@ -193,10 +294,12 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     sets = read.where("not is_gram")
     levels = spark.sparkContext.broadcast(_common_levels(read.where("is_gram")))
 
-    gram = Window.partitionBy("gram")
-    hub = F.min(F.struct(F.xxhash64("node", F.pmod("gram", F.lit(HUBS))).alias("rank"), F.col("node").alias("hub"), F.col("size").alias("hub_size"), F.col("place").alias("hub_place"))).over(gram)
-    columns = _first_columns(texts, n, percent, levels).withColumns({"hub": hub, "low": F.min("node").over(gram), "high": F.max("node").over(gram)})
-    shared = cut_lineage(columns.where("low != high").select("gram", "node", "size", "place", "hub.hub", "hub.hub_size", "hub.hub_place"), "shared-columns")
+    total = sets.agg(F.sum("size")).first()[0] or 0
+    blocks = 1 + total * (100 - percent) // 100 // COLUMNS_PER_BLOCK
+    shared = _rare_columns(texts, n, percent, levels, hot, blocks)
+    if (levels.value >= hot).any():
+        shared = shared.unionByName(_hot_columns(texts, n, percent, levels, hot))
+    shared = cut_lineage(shared, "shared-columns")
 
     near_size = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
@@ -219,7 +322,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     # What is left: pairs of different components that meet in a column.
     part = F.coalesce("component", "node").alias("part")
-    placed = shared.join(parts, "node", "left").select("gram", "node", "size", "place", part).distinct()
+    placed = shared.join(parts, "node", "left").select("gram", "node", "size", "place", part)
     mixed = placed.groupBy("gram").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p != q").select("gram")
     placed = cut_lineage(placed.join(mixed, "gram"), "mixed-columns")
     other = placed.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "place", "part")))

@@ -120,6 +120,8 @@ def test_similar_texts_share_a_component(spark, docs):
     for i, s in enumerate(sets):
         like = [j for j, o in enumerate(sets) if s and o and 100 * len(s & o) >= 75 * len(s | o)]
         assert got[i] == (len(s), min(like, default=i))
+    spread = {i: (r["n_shingles"], r["component_id"]) for i, r in by_id(ngram_join.jaccard_components(docs, hot=0)).items()}
+    assert spread == got
     assert ngram_join.jaccard_components(docs.limit(0)).count() == 0
 
 
