@@ -28,6 +28,7 @@ LEVEL_BITS = 24
 FILTER_BITS = 27
 HUBS = 6
 COLUMNS_PER_BLOCK = 2_000_000
+SPARE = 40  # pairs are tried on one more column for so many that they must share
 
 
 def shingle_sets(texts: pa.Array, n: int, hasher: Hasher) -> Iterator[np.ndarray]:
@@ -303,16 +304,18 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     near_size = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
-    def possible(prefix: str) -> Column:
-        """Whether the sizes, and the columns from this one on, leave room for the overlap.
+    def possible(prefix: str, spare=0) -> Column:
+        """Whether the sizes, and the columns from this one on, leave room for the overlap less ``spare``.
 
         A pair that shares an earlier column was met there with more room.
         """
         size, other = F.col("size"), F.col(f"{prefix}_size")
-        least = F.ceil(percent * (size + other) / (100 + percent))
-        room = F.least(size - F.col("place"), other - F.col(f"{prefix}_place")) >= least
+        room = F.least(size - F.col("place"), other - F.col(f"{prefix}_place")) >= needed(prefix) - spare
         return room & near_size(size, other)
 
+    def needed(prefix: str) -> Column:
+        return F.ceil(percent * (F.col("size") + F.col(f"{prefix}_size")) / (100 + percent))
+
     # Hubs only save work later on, so just those that share many columns are tried.
     pairs = shared.where((F.col("hub") != F.col("node")) & possible("hub"))
     pairs = pairs.groupBy("node", "hub").agg(F.count("*").alias("n"), F.min("size").alias("size")).where(F.col("n") * (8 * HUBS) >= F.col("size"))
@@ -326,8 +329,12 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     mixed = placed.groupBy("gram").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p != q").select("gram")
     placed = cut_lineage(placed.join(mixed, "gram"), "mixed-columns")
     other = placed.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "place", "part")))
-    met = placed.join(other, "gram").where((F.col("part") != F.col("other_part")) & (F.col("node") < F.col("other_node")) & possible("other"))
-    met = met.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
+    # With ``spare`` more columns than one common column needs, a linked pair meets in ``spare`` + 1 of them.
+    listed = F.ceil(percent * F.greatest("size", "other_size") / 100)
+    spare = F.greatest(F.lit(0), F.least(needed("other") - listed, F.floor(needed("other") / SPARE)))
+    met = placed.join(other, "gram").where((F.col("part") != F.col("other_part")) & (F.col("node") < F.col("other_node")) & possible("other", spare))
+    met = met.groupBy(F.col("node").alias("a"), F.col("other_node").alias("b")).agg(F.count("*").alias("n"), F.first(spare).alias("spare"))
+    met = met.where("n > spare").select("a", "b").join(pairs, ["a", "b"], "left_anti")
     more = cut_lineage(_linked(cut_lineage(met, "other-pairs"), texts, n, percent), "other-links")
     if not more.isEmpty():
         parts = connected_components(links.unionByName(more))
