@@ -382,8 +382,6 @@ class CascadeResult:
     exact: DataFrame
     fee: DataFrame
     nearest: DataFrame
-    deposits_after_fee: DataFrame
-    expected_after_fee: DataFrame
     deposits_left: DataFrame
     expected_left: DataFrame
 
@@ -392,13 +390,23 @@ class CascadeResult:
         return self.exact.unionByName(self.fee).unionByName(self.nearest)
 
 
-def match_cascade(
+@dataclass
+class FirstTiers:
+    """Pairs of the exact and fee tiers, and the rows that both leave."""
+
+    exact: DataFrame
+    fee: DataFrame
+    deposits_left: DataFrame
+    expected_left: DataFrame
+
+
+def match_first_tiers(
     deposits: DataFrame,
     expected_positive: DataFrame,
     params: ReconParams,
     materialize=None,
-) -> CascadeResult:
-    """Run the exact, fee and nearest tiers in order, each on what the earlier left.
+) -> FirstTiers:
+    """Run the exact tier, then the fee tier on what it left.
 
     Each tier's pairs are stored once (``materialize``, by default a Parquet
     table in the checkpoint folder), so a later tier and the remainders read
@@ -411,10 +419,22 @@ def match_cascade(
     exact = materialize(match_exact(deposits, expected, params), "tier-exact")
     d1, e1 = remove_matched(deposits, expected, exact)
     fee = materialize(match_fee(d1, e1, params), "tier-fee")
-    d2, e2 = remove_matched(d1, e1, fee)
+    return FirstTiers(exact, fee, *remove_matched(d1, e1, fee))
+
+
+def match_cascade(
+    deposits: DataFrame,
+    expected_positive: DataFrame,
+    params: ReconParams,
+    materialize=None,
+) -> CascadeResult:
+    """Run the exact, fee and nearest tiers in order, each on what the earlier left."""
+    materialize = materialize or cut_lineage
+    first = match_first_tiers(deposits, expected_positive, params, materialize)
+    d2, e2 = first.deposits_left, first.expected_left
     nearest = materialize(match_nearest(d2, e2, params), "tier-nearest")
     d3, e3 = remove_matched(d2, e2, nearest)
-    return CascadeResult(exact, fee, nearest, d2, e2, d3, e3)
+    return CascadeResult(first.exact, first.fee, nearest, d3, e3)
 
 
 def count_unmatched(deposits_left: DataFrame, expected_left: DataFrame) -> DataFrame:

@@ -191,8 +191,9 @@ def cascade_remainders(spark, data_dir, params: ReconParams = DEFAULT_PARAMS) ->
 
 def count_unmatched(spark, data_dir, params: ReconParams = DEFAULT_PARAMS) -> DataFrame:
     """Per pay date, deposits and expected payouts left after the exact and fee tiers."""
-    c = Reconciliation(spark, data_dir, params).cascade
-    return mt.count_unmatched(c.deposits_after_fee, c.expected_after_fee)
+    run = Reconciliation(spark, data_dir, params)
+    first = mt.match_first_tiers(run.deposits, st.positive_expected(run.expected), params)
+    return mt.count_unmatched(first.deposits_left, first.expected_left)
 
 
 # ------------------------------------------------------------------ lines and journal
