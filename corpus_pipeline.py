@@ -40,8 +40,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """(doc_id, text, ids, n_tokens): token ids, and the text that they decode to."""
     model = bpe.read_tokenizer(None, "byte_bpe_50k.json")
-    encoded = bpe.encode_documents(docs, model)
-    return bpe.decode_documents(encoded, model, keep=("ids",)).withColumn("n_tokens", F.size("ids").cast("long"))
+    return bpe.round_trip(docs, model).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payrecon.llm.bpe import LETTERS, SPACE, WordTable, read_tokenizer
+from payrecon.llm.bpe import LETTERS, SIGNS, SPACE, WordTable, read_tokenizer
 from payrecon.session import scratch_folder
 
 SEGMENT_TOKENS = 1 << 19
@@ -26,7 +26,7 @@ SEGMENT = pa.schema(
     {"shard": pa.int32(), "segment": pa.int32(), "n_tokens": pa.int64(), "ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()), "planes": pa.binary()}
 )
 # White space only separates words in this vocabulary.
-BARE_WORDS = re.compile(f"{LETTERS}|[^{SPACE}]+")
+BARE_WORDS = re.compile(f"{LETTERS}|{SIGNS}|[^{SPACE}]+")
 
 
 class WaveletMatrix:
@@ -44,9 +44,9 @@ class WaveletMatrix:
     def build(cls, values: np.ndarray, bits: int) -> "WaveletMatrix":
         planes = []
         for bit in range(bits - 1, -1, -1):
-            ones = (values >> bit & 1).astype(bool)
+            ones = (values & values.dtype.type(1 << bit)) != 0
             planes.append(np.packbits(ones))
-            values = np.concatenate([values[~ones], values[ones]])
+            values = np.concatenate([np.compress(~ones, values), np.compress(ones, values)])
         return cls(planes, len(values))
 
     def to_bytes(self) -> bytes:
@@ -59,13 +59,12 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence."""
-        out = np.zeros(self.length, np.uint32)
+        out = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for bit, plane in enumerate(reversed(self.planes)):
             ones = np.unpackbits(plane, count=self.length).astype(bool)
-            above, zeros = np.empty_like(out), self.length - np.count_nonzero(ones)
-            above[~ones] = out[:zeros]
-            above[ones] = out[zeros:] | np.uint32(1 << bit)
-            out = above
+            above = np.empty_like(out)
+            above[np.concatenate([np.flatnonzero(~ones), np.flatnonzero(ones)])] = out
+            out = above | ones.astype(out.dtype) << out.dtype.type(bit)
         return out
 
     def _rank(self, level: int, at: np.ndarray) -> np.ndarray:
@@ -154,10 +153,8 @@ def write_token_files(
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                words = [table.split(t or "") for t in part.column(1).to_pylist()]
-                table.learn(set().union(*words))
                 ids.append(part.column(0).cast(pa.int64()))
-                packed += [b"".join([*table.ids(ws), end]) for ws in words]
+                packed += [table.encode(t.as_py()) + end for t in part.column(1)]
                 size += sum(map(len, packed[-part.num_rows :])) // 4
                 if size >= segment_tokens:
                     yield flush()
