@@ -15,6 +15,7 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,18 +44,24 @@ def byte_letters() -> dict[int, str]:
 
 
 class Splitter:
-    """Splits texts into words that the tokenizer never merges across; special tokens stand alone."""
+    """Splits texts into words that the tokenizer never merges across; special tokens stand alone.
+
+    Where the tokenizer ignores case, A to Z become lower case, so that words repeat more often.
+    """
 
     def __init__(self, tokenizer_json: str, words: re.Pattern = WORDS):
         special = [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-        self.words = words
+        self.words, self.lower = words, '"Lowercase"' in tokenizer_json
 
     def split(self, text: str) -> list[str]:
         if self.special and self.special.search(text):
             parts = self.special.split(text)
-            return [w for i, p in enumerate(parts) for w in ([p] if i % 2 else self.words.findall(p))]
-        return self.words.findall(text)
+            return [w for i, p in enumerate(parts) for w in ([p] if i % 2 else self._words(p))]
+        return self._words(text)
+
+    def _words(self, text: str) -> list[str]:
+        return self.words.findall(text.encode().lower().decode() if self.lower else text)
 
 
 class WordTable(dict):
@@ -64,14 +71,16 @@ class WordTable(dict):
     words starts anew between texts.
     """
 
-    def __init__(self, tokenizer_json: str, common: dict[str, bytes] | None = None, words: re.Pattern = WORDS, keep: int = 200_000):
+    common: dict[str, bytes] = {}
+
+    def __init__(self, tokenizer_json: str, words: re.Pattern = WORDS, keep: int = 800_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model, self.letters = self.tokenizer.model, byte_letters()
         self.lower = '"Lowercase"' in tokenizer_json
-        self.split, self.keep, self.common = Splitter(tokenizer_json, words).split, keep, common or {}
+        self.split, self.keep = Splitter(tokenizer_json, words).split, keep
 
     def __missing__(self, word: str) -> bytes:
         ids = self.common.get(word)
@@ -92,6 +101,12 @@ class WordTable(dict):
         return b"".join(map(self.__getitem__, self.split(text or "")))
 
 
+@lru_cache(maxsize=1)
+def worker_table(tokenizer_json: str, words: re.Pattern = WORDS) -> WordTable:
+    """The word table of this Python worker, which its later tasks go on using."""
+    return WordTable(tokenizer_json, words)
+
+
 def id_lists(packed: list[bytes]) -> pa.ListArray:
     """An Arrow list of ids from the packed ids of each text."""
     ends = np.cumsum([0, *(len(b) // 4 for b in packed)], dtype=np.int32)
@@ -123,7 +138,7 @@ def common_word_table(docs: DataFrame, tokenizer_json: str, text_col: str, commo
         yield flush()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(tokenizer_json)
+        table = worker_table(tokenizer_json)
         for batch in batches:
             words = batch.column(0).to_pylist()
             yield pa.RecordBatch.from_pydict({"word": words, "ids": pa.array([table[w] for w in words], pa.binary())})
@@ -147,7 +162,8 @@ def _encoder(tokenizer_json: str, common: Broadcast):
     """Turns batches of (id, text) into (id, ids)."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(tokenizer_json, common.value)
+        table = worker_table(tokenizer_json)
+        table.common = common.value
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payrecon.llm.bpe import LETTERS, SIGNS, SPACE, WordTable, read_tokenizer
+from payrecon.llm.bpe import LETTERS, SIGNS, SPACE, WordTable, read_tokenizer, worker_table
 from payrecon.session import scratch_folder
 
 SEGMENT_TOKENS = 1 << 19
@@ -130,7 +130,7 @@ def write_token_files(
     end = np.array([end_id], np.int32).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, shard = WordTable(tokenizer_json, words=BARE_WORDS), TaskContext.get().partitionId()
+        table, shard = worker_table(tokenizer_json, BARE_WORDS), TaskContext.get().partitionId()
         ids: list[pa.Array] = []
         packed: list[bytes] = []
         segment = size = 0

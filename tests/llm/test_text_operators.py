@@ -48,10 +48,8 @@ def test_words_encode_like_whole_texts(name):
     model = bpe.read_tokenizer(None, name)
     plain = Tokenizer.from_str(model)
     table = bpe.WordTable(model, words=bpe.WORDS if name.startswith("byte") else token_files.BARE_WORDS)
-    for text in [t or "" for t in TEXTS] + ["a  b\n\n c", " it's\t\x85x", "x\x1cy ́z"]:
-        words = table.split(text)
-        table.learn(set(words))
-        assert np.frombuffer(b"".join(table.ids(words)), np.int32).tolist() == plain.encode(text, add_special_tokens=False).ids
+    for text in [t or "" for t in TEXTS] + ["a  b\n\n c", " it's\t\x85x", "x\x1cy ́z", "É́! #'s %%'%s ²½x <|endoftext|>y <|EndOfText|> K ÀÉ×÷ 9a!9 3's"]:
+        assert np.frombuffer(table.encode(text), np.int32).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_tokens_decode_to_the_text(docs):
