@@ -16,9 +16,11 @@ from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -179,7 +181,9 @@ def _decoder(pieces: list[bytes], names: list[str]):
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                texts = [b"".join([pieces[i] for i in (ids.as_py() or ())]).decode("utf-8", "replace") for ids in part.column(1)]
+                found = [pieces[i] for i in part.column(1).flatten().to_numpy().tolist()]
+                ends = np.cumsum([0, *pc.list_value_length(part.column(1)).fill_null(0).to_pylist()]).tolist()
+                texts = [b"".join(found[a:b]).decode("utf-8", "replace") for a, b in pairwise(ends)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string()), *part.columns[2:]], names)
 
     return decode
