@@ -148,6 +148,19 @@ def test_edited_benchmark_passages_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i % 20) for i in range(40)}
 
 
+@pytest.mark.parametrize("every", [3, 4])
+def test_densely_edited_passages_are_found(spark, every):
+    rng = np.random.default_rng(7)
+    words = [f"w{i}" for i in range(3000)]  # made-up words
+    items = [" ".join(rng.choice(words, 40, replace=False)) for _ in range(10)]
+    filler = lambda: " ".join(rng.choice(words, 60))
+    copies = [" ".join("changed" if k % every == every - 1 else w for k, w in enumerate(t.split())) for t in items]
+    rows = [(i, f"{filler()} {c} {filler()}") for i, c in enumerate(copies)]
+    docs, bench = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = decontamination.benchmark_passages(docs, bench).collect()
+    assert {(r["doc_id"], r["item_id"], r["first_word"]) for r in found} == {(i, i, 60) for i in range(10)}
+
+
 def test_language_held_out_accuracy(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     model = langid.train_language_model(docs.where(~langid.held_out(F.col("doc_id"))))
