@@ -9,7 +9,7 @@ close together.  There, Smith-Waterman alignment compares the item with the word
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -60,34 +60,43 @@ def benchmark_passages(
     text_col: str = "text",
     min_share: float = 0.4,
     min_score: int = 12,
+    short_words: int = 20,
+    short_share: float = 0.6,
     items_per_pass: int = 50_000,
 ) -> DataFrame:
     """(doc_id, item_id, score, first_word): the test items that each document holds.
 
     An item counts as held when its alignment score, words matched less words edited,
-    reaches ``min_score`` or ``min_share`` of the item's words.  Case and punctuation are
-    ignored.  Items shorter than ``LEAST`` words, null ones and null or empty documents
-    match nothing; repeated items and documents each give rows of their own.
+    reaches ``min_score`` or ``min_share`` of the item's words.  A stock phrase can make up
+    much of an item with fewer than ``short_words`` words; there the share is
+    ``short_share``.  Case and punctuation are ignored.  Items shorter than ``LEAST``
+    words, null ones and null or empty documents match nothing; repeated items and
+    documents each give rows of their own.
     The items are searched ``items_per_pass`` at a time, which bounds what is broadcast.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     chosen = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
+
+    def needed(sizes: np.ndarray) -> np.ndarray:
+        share = np.where(sizes < short_words, short_share, min_share)
+        return np.maximum(np.ceil(np.minimum(share * sizes, min_score)), LEAST).astype(np.int64)
+
     parts = max(-(-chosen.count() // items_per_pass), 1)
     out = None
     for part in range(parts):
         rows = chosen.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        found = _search(spark, texts, _item_words([tuple(r) for r in rows]), min_share, min_score)
+        found = _search(spark, texts, _item_words([tuple(r) for r in rows]), needed)
         out = found if out is None else out.unionByName(found)
     return out
 
 
-def _search(spark, texts: DataFrame, items: list[tuple[int, np.ndarray]], min_share: float, min_score: int) -> DataFrame:
+def _search(spark, texts: DataFrame, items: list[tuple[int, np.ndarray]], score_needed: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     items = [(key, words) for key, words in items if len(words) >= LEAST]
     if not items:
         return spark.createDataFrame([], FOUND)
     sizes = np.array([len(words) for _, words in items])
-    needed = np.maximum(np.ceil(np.minimum(min_share * sizes, min_score)), LEAST).astype(np.int64)
+    needed = score_needed(sizes)
     grams = [ngrams(words, 2) for _, words in items]
     known = spark.sparkContext.broadcast(np.unique(np.concatenate(grams)))
 

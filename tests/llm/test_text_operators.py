@@ -161,6 +161,16 @@ def test_densely_edited_passages_are_found(spark, every):
     assert {(r["doc_id"], r["item_id"], r["first_word"]) for r in found} == {(i, i, 60) for i in range(10)}
 
 
+def test_stock_phrase_of_a_short_item_is_no_copy(spark):
+    # Made-up questions of 12 and 15 words.
+    short = "which of the following is the capital town of peru since 1821"
+    longer = "which of the following is the largest moon that orbits a planet beyond the belt"
+    texts = [f"we asked which of the following is the best way to {w}" for w in ("cook rice", "paint a door")] + [f"so {short} they asked", f"so {longer.replace('moon', 'body')} then"]
+    bench = spark.createDataFrame([(0, short), (1, longer)], "item_id long, text string")
+    found = decontamination.benchmark_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), bench).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(2, 0), (3, 1)}
+
+
 def test_language_held_out_accuracy(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     model = langid.train_language_model(docs.where(~langid.held_out(F.col("doc_id"))))
