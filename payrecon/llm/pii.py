@@ -34,12 +34,29 @@ def _from_run(head: str, pattern: str) -> str:
     return rf"(?:(?<!{head})|\G){pattern}"
 
 
+# The length of an account number by its country code.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban() -> str:
+    """Account numbers as long as their country prescribes, so that text right behind is left out; else of any length."""
+    rest = lambda n: rf"(?: ?[A-Z0-9]{{4}}){{{n // 4}}}" + (rf" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+    known = [rf"(?:{codes})[0-9]{{2}}{rest(size - 4)}\b" for size, codes in IBAN_COUNTRIES.items()]
+    other = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})"
+
+
 KINDS = (
     Kind("email", "@[A-Za-z0-9]|@-", _from_run(r"[A-Za-z0-9._%+-]", r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"), None, "mail|contact|write to|correo", 0.9),
     Kind("ip", r"[0-9]\.[0-9]", _from_run(r"[0-9]", r"[0-9]++(?:\.[0-9]++){3}"), "ip", r"\bip\b|address|host|server", 0.6),
     Kind("card", r"[0-9](?:[ -]?[0-9]){12}", r"[0-9](?:[ -]?[0-9])++", "luhn", "card|visa|credit|tarjeta|karte", 0.8),
     Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", "phone", "phone|call|tel|mobile", 0.6),
-    Kind("iban", r"[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", "mod97", "iban|account|konto|cuenta|bank", 0.8),
+    Kind("iban", r"[A-Z]{2}[0-9]{2}", _iban(), "mod97", "iban|account|konto|cuenta|bank", 0.8),
 )
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 # Matches are summed up in blocks, so that texts with very many stay cheap to append to.

@@ -91,6 +91,14 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[1] == "é mail [EMAIL][EMAIL], card [CARD], ip 10.0.0.256 [IP] call [PHONE], iban [IBAN]" and masked[2] is None
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published example numbers, with made-up words and figures right behind them.
+    spain, britain, norway = "ES91 2100 0418 4502 0005 1332", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"
+    text = f"{spain} 2024, {spain} {britain} EUR 5, {norway} PAID {spain.replace(' ', '')} {norway}"
+    found = pii.find_pii(spark.createDataFrame([(text,)], "text string")).first()["pii"]
+    assert [text[s["start"] : s["end"]] for s in found if s["kind"] == "iban"] == [spain, spain, britain, norway, spain.replace(" ", ""), norway]
+
+
 def test_chat_layouts_become_turns_and_read_back(spark):
     odd = r"</turn> \l <turn user> \\b"  # control strings of the template, made up
     records = [
