@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -144,18 +144,22 @@ def fit(texts: list[bytes], labels: list[str], steps: int = 500, batch: int = 96
 def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample_rows: int = 4000, sample_chars: int = 1000) -> LanguageModel | None:
     """Fit on a bounded sample of the labelled rows; None when there are none.
 
-    At most ``sample_rows`` documents are drawn by a hash of their id, each with a
-    stretch of ``sample_chars`` characters from a place that the hash decides.
+    At most ``sample_rows`` documents are drawn by a hash of their id, in turn from each
+    language, so that rare ones are learned too.  Each gives a stretch of ``sample_chars``
+    characters from a place that the hash decides.
     """
     draw = F.xxhash64(F.col(id_col), F.lit(3))
     start = F.pmod(draw, F.greatest(F.length(text_col) - sample_chars, F.lit(1))) + 1
-    rows = (
+    texts = (
         labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
         .select(draw.alias("draw"), F.col(text_col).substr(start.cast("int"), F.lit(sample_chars)).alias("text"), F.col(lang_col).alias("lang"))
-        .orderBy("draw", "lang", "text")
-        .limit(sample_rows)
-        .collect()
     )
+    # About ``sample_rows`` of each language are ranked, however many there are.
+    sizes = texts.groupBy("lang").agg(F.count("*").alias("n"))
+    chance = F.pmod(F.xxhash64("draw", "text"), F.lit(1 << 40)) / (1 << 40)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+    ranked = texts.join(F.broadcast(sizes), "lang").where(chance * F.col("n") < sample_rows).withColumn("place", place)
+    rows = ranked.where(F.col("place") <= sample_rows).orderBy("place", "draw", "lang", "text").limit(sample_rows).collect()
     return fit([r["text"].encode() for r in rows], [r["lang"] for r in rows]) if rows else None
 
 

@@ -179,6 +179,13 @@ def test_stock_phrase_of_a_short_item_is_no_copy(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(2, 0), (3, 1)}
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up labels: one row of its own language among many.
+    rows = [(i, f"common words {i}", "aa") for i in range(3000)] + [(3000, "seldom seen", "bb")]
+    model = langid.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows=50)
+    assert model.languages == ["aa", "bb"]
+
+
 def test_language_held_out_accuracy(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     model = langid.train_language_model(docs.where(~langid.held_out(F.col("doc_id"))))
