@@ -14,10 +14,14 @@ from payrecon.session import scratch_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that are in no language, and name the language where ``lang`` is missing."""
+    """Drop texts that are in no language, and write to ``lang`` the language found in the others.
+
+    The given labels teach the network, which then corrects the wrong ones; where there
+    are none at all, ``lang`` stays null.
+    """
     model = langid.train_language_model(docs)
-    found = F.coalesce("lang", F.nullif(langid.predicted_language(F.col("text"), model)["lang"], F.lit(langid.UNKNOWN)))
-    return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", found)
+    texts = docs.where(langid.has_language(F.col("text")))
+    return texts.withColumn("lang", langid.predicted_language(F.col("text"), model)["lang"]) if model else texts
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -151,7 +151,7 @@ def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col:
     draw = F.xxhash64(F.col(id_col), F.lit(3))
     start = F.pmod(draw, F.greatest(F.length(text_col) - sample_chars, F.lit(1))) + 1
     texts = (
-        labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
+        labelled.where(F.col(lang_col).isNotNull() & has_language(F.col(text_col)))
         .select(draw.alias("draw"), F.col(text_col).substr(start.cast("int"), F.lit(sample_chars)).alias("text"), F.col(lang_col).alias("lang"))
     )
     # About ``sample_rows`` of each language are ranked, however many there are.
@@ -163,6 +163,11 @@ def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col:
     return fit([r["text"].encode() for r in rows], [r["lang"] for r in rows]) if rows else None
 
 
+def has_language(text: Column) -> Column:
+    """Whether a text has a letter; without one it is in no language."""
+    return text.rlike(r"\p{L}")
+
+
 def predicted_language(text: Column, model: LanguageModel | None) -> Column:
     """A struct (lang, score) for each whole text.
 
@@ -182,7 +187,7 @@ def predicted_language(text: Column, model: LanguageModel | None) -> Column:
             best = chances.argmax(axis=1)
             yield pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(chances.max(axis=1))], ["lang", "score"])
 
-    return F.when(text.rlike(r"\p{L}"), predict(text)).otherwise(unknown)
+    return F.when(has_language(text), predict(text)).otherwise(unknown)
 
 
 def held_out(doc_id: Column) -> Column:
