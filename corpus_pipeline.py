@@ -1,7 +1,7 @@
 """Prepare a text corpus for training: from raw documents to token ids.
 
 Every stage takes (spark, docs, data_dir) and returns a DataFrame; all but the last return
-the columns of ``docs``.  Null ids never match another document, so their rows stay.
+the columns of ``docs``.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrecon.llm import bpe, decontamination, langid, ngram_join, pii
-from payrecon.session import scratch_folder
+from payrecon.session import cut_lineage, scratch_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,13 +25,18 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar documents."""
-    groups = ngram_join.jaccard_components(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of similar documents, that with the smallest id.
+
+    Rows are told apart by a key of their own, as ids may be null or repeated.
+    """
+    rows = cut_lineage(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    groups = ngram_join.jaccard_components(rows, id_col="row_key").join(rows.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))["row_key"]
+    return rows.join(groups.groupBy("component_id").agg(first.alias("row_key")), "row_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, whole or edited."""
+    """Drop documents that hold a benchmark item, whole or edited; rows with a null id stay."""
     leaks = decontamination.benchmark_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 

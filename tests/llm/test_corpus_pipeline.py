@@ -16,3 +16,11 @@ def test_wrong_languages_are_corrected(spark):
     found = corpus_pipeline.identify_language(spark, given, "").select("doc_id", F.col("lang").alias("found"))
     right = docs.where(wrong).join(found, "doc_id").agg(F.avg((F.col("lang") == F.col("found")).cast("int"))).first()[0]
     assert right > 0.9
+
+
+def test_one_copy_stays_whatever_the_ids(spark):
+    # Made-up texts: repeated rows, null ids, and one id with two texts.
+    a, b, c = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, a), (2, c)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == [(a, 1), (b, None), (c, 2)]
