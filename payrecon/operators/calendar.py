@@ -1,9 +1,9 @@
 """Business-day lookups on the treasury calendar.
 
-The calendar holds one row per day, so it is a small dimension.  Instead of an
-inequality join (which Spark can only plan as a nested loop), each calendar day
-is given its next business day with a running minimum over descending dates;
-any date then finds its pay date with an equi-join.
+Business days are a small dimension.  Instead of an inequality join (which Spark can
+only plan as a nested loop), every day up to the last business day is given its next
+business day; any date then finds its pay date with an equi-join.  Days that the calendar
+lacks count as no business days and lose nothing.
 """
 
 from __future__ import annotations
@@ -15,21 +15,26 @@ from payrecon.functions.dates import base_date, payment_anchor, weekday_index
 
 
 def business_day_lookup(calendar: DataFrame) -> DataFrame:
-    """Per calendar day: the first business day on or after it and how many there are.
+    """Per day from the first business day to the last: its next business day and how many follow.
 
-    Columns: Fecha, NextHabil (null when no business day follows) and
-    HabilesDesde (the number of business days on or after Fecha).  The window
-    runs over the whole calendar, which has one row per day.
+    Columns: Fecha, NextHabil (the first business day on or after Fecha) and HabilesDesde
+    (the number of business days on or after it).  Each business day also answers for the
+    days since the one before it, whether or not the calendar lists them.  The windows run
+    over business days only, a few hundred rows a year.
     """
-    days = Window.orderBy(F.col("Fecha").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    is_business = F.col("DiaHabil") == 1
-    return calendar.select(
-        "Fecha",
-        F.min(F.when(is_business, F.col("Fecha"))).over(days).alias("NextHabil"),
-        F.count(F.when(is_business, 1)).over(days).alias("HabilesDesde"),
-    )
+    business = calendar.where(F.col("DiaHabil") == 1).groupBy("Fecha").agg(F.count("*").alias("_n"))
+    before = F.lag("Fecha").over(Window.orderBy("Fecha"))
+    later = Window.orderBy(F.col("Fecha").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return business.select(
+        F.col("Fecha").alias("NextHabil"),
+        F.coalesce(F.date_add(before, 1), "Fecha").alias("_since"),
+        F.sum("_n").over(later).alias("HabilesDesde"),
+    ).select(F.explode(F.sequence("_since", "NextHabil")).alias("Fecha"), "NextHabil", "HabilesDesde")
+
+
+def first_business_day(calendar: DataFrame):
+    """The calendar's first business day, or None."""
+    return calendar.where(F.col("DiaHabil") == 1).agg(F.min("Fecha")).first()[0]
 
 
 def attach_next_business_day(
@@ -42,26 +47,22 @@ def attach_next_business_day(
 ) -> DataFrame:
     """Add the first business day on or after ``anchor_col`` as ``pay_col``.
 
-    Anchors before the calendar's first day take its first business day.  With
+    Anchors before the first business day take that day; a null anchor has none.  With
     ``how="inner"`` rows that no business day follows are dropped, with
     ``how="left"`` they get a null pay date.  With ``count_col`` the number of
     business days on or after the anchor is added as well.
     """
-    first_day = calendar.agg(F.min("Fecha")).first()[0]
-    # One row per calendar day: the planner broadcasts it, so the rows being
-    # dated are not shuffled for this join.
-    lookup = (
-        business_day_lookup(calendar)
-        .where(F.col("NextHabil").isNotNull())
-        .select(
-            F.col("Fecha").alias("_cal_day"),
-            F.col("NextHabil").alias("_next_business"),
-            F.col("HabilesDesde").alias("_business_after"),
-        )
+    first_day = first_business_day(calendar)
+    # One row per day: the planner broadcasts it, so the rows being dated are not
+    # shuffled for this join.
+    lookup = business_day_lookup(calendar).select(
+        F.col("Fecha").alias("_cal_day"),
+        F.col("NextHabil").alias("_next_business"),
+        F.col("HabilesDesde").alias("_business_after"),
     )
     probe = F.col(anchor_col)
     if first_day is not None:
-        probe = F.greatest(probe, F.lit(first_day))
+        probe = F.when(probe.isNotNull(), F.greatest(probe, F.lit(first_day)))
     keyed = df.withColumn("_probe", probe)
     joined = keyed.join(lookup, keyed["_probe"] == lookup["_cal_day"], how)
     joined = joined.withColumnRenamed("_next_business", pay_col)
@@ -72,6 +73,22 @@ def attach_next_business_day(
     return joined.drop("_probe", "_cal_day", "_business_after")
 
 
+def count_business_days(df: DataFrame, after_col: str, until_col: str, calendar: DataFrame, out_col: str) -> DataFrame:
+    """Add the number of business days after ``after_col``, up to and including ``until_col``.
+
+    Null when either date is null.  Two lookups of how many business days are still to
+    come, so any distance costs the same.
+    """
+    first_day = first_business_day(calendar)
+    to_come = business_day_lookup(calendar).select(F.col("Fecha").alias("_day"), F.col("HabilesDesde").alias("_left"))
+    for col, left in ((after_col, "_left_after"), (until_col, "_left_until")):
+        next_day = F.date_add(col, 1)
+        keyed = df.withColumn("_probe", F.greatest(next_day, F.lit(first_day)) if first_day else next_day)
+        df = keyed.join(to_come, F.col("_probe") == F.col("_day"), "left").withColumn(left, F.coalesce("_left", F.lit(0))).drop("_probe", "_day", "_left")
+    days = (F.col("_left_after") - F.col("_left_until")).cast("int")
+    return df.withColumn(out_col, F.when(F.col(after_col).isNotNull() & F.col(until_col).isNotNull(), days)).drop("_left_after", "_left_until")
+
+
 def pay_dates(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     """Weekday, base date, anchor and pay date of every operation date of the orders."""
     days = (

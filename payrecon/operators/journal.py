@@ -194,6 +194,23 @@ def journal_lines(
     return out.select(*[F.col(c).cast(_journal_type(c)).alias(c) if _journal_type(c) else F.col(c) for c in JOURNAL_COLUMNS])
 
 
+ENTRY_COLUMNS = [c for c in JOURNAL_COLUMNS if c not in ("TotalBanco", "TotalEsperado", "VariacionGrupo")]
+
+
+def journal_changes(posted: DataFrame, current: DataFrame) -> DataFrame:
+    """Entries that turn the posted journal into the current one: Ajuste, then the entry.
+
+    An entry that the posted journal holds n times more often appears n times as REVERSO,
+    one that the current journal holds more often as ALTA.  Nulls are equal to each other;
+    the day's totals, which every entry of a date repeats, are not compared.
+    """
+    both = posted.select(*ENTRY_COLUMNS, F.lit(-1).alias("_n")).unionByName(current.select(*ENTRY_COLUMNS, F.lit(1).alias("_n")))
+    changed = both.groupBy(*ENTRY_COLUMNS).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
+    kind = F.when(F.col("_n") < 0, F.lit("REVERSO")).otherwise(F.lit("ALTA"))
+    times = F.explode(F.sequence(F.lit(1).cast("bigint"), F.abs("_n")))
+    return changed.select(kind.alias("Ajuste"), *ENTRY_COLUMNS, times.alias("_time")).drop("_time")
+
+
 _MONEY_COLS = {
     "Debe",
     "Haber",

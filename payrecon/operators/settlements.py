@@ -81,6 +81,16 @@ def kept_orders(orders: DataFrame, params: ReconParams) -> DataFrame:
     )
 
 
+def mark_kept_orders(orders: DataFrame, params: ReconParams) -> DataFrame:
+    """All orders, with ``_kept`` true for those that :func:`kept_orders` returns."""
+    dated = F.col("Fecha") >= F.lit(params.sales_cutoff).cast("timestamp_ntz")
+    if not params.accent_insensitive:
+        return orders.withColumn("_kept", F.coalesce(dated & (F.col("Plataforma") == F.lit(params.platform)), F.lit(False)))
+    labels = _platform_filter(orders.select("Plataforma").distinct(), params).select(F.col("Plataforma").alias("_label"))
+    joined = orders.join(labels, orders["Plataforma"] == labels["_label"], "left")
+    return joined.withColumn("_kept", F.coalesce(dated & F.col("_label").isNotNull(), F.lit(False))).drop("_label")
+
+
 def order_group_sums(orders: DataFrame, params: ReconParams) -> DataFrame:
     """Sum of PagoSucursal per (raw Sucursal, FechaBase) of the kept orders.
 
