@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrecon.llm.graph import connected_components
+from payrecon.operators.components import connected_components
 from payrecon.session import cut_lineage
 
 
@@ -141,7 +141,7 @@ def near_duplicate_vectors(
     trees: int = 8,
     leaf_rows: int = 1000,
     block_rows: int = 2000,
-    spill: float = 0.03,
+    spill: float = 0.01,
     sample_rows: int = 20_000,
     seed: int = 11,
 ) -> DataFrame:
@@ -149,9 +149,9 @@ def near_duplicate_vectors(
 
     Links join vectors whose cosine, in double precision, is ``threshold`` or more and
     that share a leaf in one of the trees; a component is named by its smallest id and
-    keeps that vector.  Null or zero vectors, those with null or non-finite parts and
-    those of another length than most of the table link with nothing.  Equal vectors are
-    compared once.  Splits are fitted on at most ``sample_rows`` vectors, while every
+    keeps that vector.  Null or zero vectors and those with null or non-finite parts link
+    with nothing, and vectors of different lengths never link.  Equal vectors are compared
+    once; an empty table gives no rows.  Splits are fitted on at most ``sample_rows`` vectors, while every
     vector is indexed; a leaf with more than ``block_rows`` is compared in blocks by
     separate tasks.
     """
@@ -160,12 +160,11 @@ def near_duplicate_vectors(
     rows = vectors.select(F.col(id_col).alias("id"), F.when(usable, F.col(vector_col)).alias("vector"))
     classes = cut_lineage(rows.where("vector is not null and id is not null").groupBy("vector").agg(F.min("id").alias("rep"), F.count("*").alias("copies")), "vector-classes")
     total = classes.count()
-    if total:
-        size = classes.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()["size"]
-        classes = classes.where(F.size("vector") == size)
+    # Shorter vectors are filled up with zeros; each length has leaves of its own.
+    wide = classes.agg(F.max(F.size("vector"))).first()[0] or 1
     sample = [r["vector"] for r in classes.orderBy(F.xxhash64("rep", F.lit(seed))).limit(sample_rows).select("vector").collect()]
     rng = np.random.default_rng(seed)
-    units = np.array(sample, np.float64).reshape(len(sample), -1)
+    units = np.array([v + [0.0] * (wide - len(v)) for v in sample], np.float64).reshape(len(sample), wide)
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     forest = [grow_tree(units, max(leaf_rows * len(sample) // max(total, 1), 8), spill, rng) for _ in range(trees)]
 
@@ -173,11 +172,13 @@ def near_duplicate_vectors(
         for batch in batches:
             if not batch.num_rows:
                 continue
-            flat = np.asarray(batch.column("vector").flatten(), np.float64).reshape(batch.num_rows, -1)
-            flat = flat / np.linalg.norm(flat, axis=1, keepdims=True)
+            lengths = np.diff(np.asarray(batch.column("vector").offsets))
+            flat = np.zeros((batch.num_rows, wide))
+            flat[np.arange(wide) < lengths[:, None]] = np.asarray(batch.column("vector").flatten(), np.float64)
+            flat /= np.linalg.norm(flat, axis=1, keepdims=True)
             found = [tree.leaves(flat) for tree in forest]
             row = np.concatenate([r for r, _ in found])
-            place = np.concatenate([(t << 32) + leaf for t, (_, leaf) in enumerate(found)])
+            place = np.concatenate([(t << 56) + (leaf << 24) + lengths[r] for t, (r, leaf) in enumerate(found)])
             order = np.lexsort((place, row))
             ends = np.searchsorted(row[order], np.arange(batch.num_rows + 1)).astype(np.int32)
             places = pa.ListArray.from_arrays(pa.array(ends), pa.array(place[order]))
