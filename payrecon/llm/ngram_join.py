@@ -6,9 +6,9 @@ its columns in one common order, rare ones first.  The product runs over those c
 only: per pair it accumulates the shared columns, and drops pairs that the two sizes or
 the columns left over rule out.  Surviving pairs are counted exactly on their full rows.
 
-A column may hold very many near copies.  They are first compared with a few hubs, so
-that nearly all of them already share a component; only pairs of different components
-are multiplied out, which finds every link that can still join components.
+A column may hold very many near copies.  They are first compared with a few hubs, round
+after round, so that nearly all of them already share a component; only pairs of different
+components are multiplied out, which finds every link that can still join components.
 """
 
 from __future__ import annotations
@@ -17,16 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payrecon.llm.graph import connected_components
 from payrecon.llm.words import Hasher, mix, ngrams, text_slices
+from payrecon.operators.components import connected_components
 from payrecon.session import cut_lineage
 
 LEVEL_BITS = 24
 FILTER_BITS = 27
 HUBS = 6
+HUBS_TRIED = 3
 COLUMNS_PER_BLOCK = 2_000_000
 SPARE = 40  # pairs are tried on one more column for so many that they must share
 
@@ -123,15 +124,11 @@ def _unpack(data: pa.Scalar, count: int, kind) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(size, count).T).view(kind).ravel()
 
 
-SHARED = "gram long, node long, size int, place int, hub long, hub_size int, hub_place int"
-
-
-def _hub_rank(gram: np.ndarray, node: np.ndarray) -> np.ndarray:
-    return mix(node.view(np.uint64) + gram % np.uint64(HUBS))
+SHARED = "gram long, node long, size int, place int"
 
 
 def _rare_columns(docs: DataFrame, n: int, percent: int, levels, hot: int, blocks: int) -> DataFrame:
-    """The columns, below level ``hot``, that several texts share, each with its hub.
+    """The columns, below level ``hot``, that several texts share.
 
     The matrix is cut into ``blocks`` ranges of n-grams.  A task packs its part of each
     range, and one group per range finds the columns with more than one text.
@@ -182,15 +179,14 @@ def _rare_columns(docs: DataFrame, n: int, percent: int, levels, hot: int, block
         order = np.argsort(gram, kind="stable")
         same = np.diff(gram[order]) == 0
         order = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
-        order = order[np.lexsort((node[order], _hub_rank(gram[order], node[order]), gram[order]))]
+        order = order[np.lexsort((node[order], gram[order]))]
         gram, node, size, place = gram[order], node[order], size[order], place[order]
         new = np.ones(len(gram), bool)
         new[1:] = (gram[1:] != gram[:-1]) | (node[1:] != node[:-1])
         gram, node, size, place = gram[new], node[new], size[new], place[new]
-        _, first, count = np.unique(gram, return_index=True, return_counts=True)
-        hub, many = np.repeat(first, count), np.repeat(count, count) > 1
-        columns = (gram.view(np.int64), node, size, place, node[hub], size[hub], place[hub])
-        return pa.table([pa.array(c[many]) for c in columns], ["gram", "node", "size", "place", "hub", "hub_size", "hub_place"])
+        _, count = np.unique(gram, return_counts=True)
+        many = np.repeat(count, count) > 1
+        return pa.table([pa.array(c[many]) for c in (gram.view(np.int64), node, size, place)], ["gram", "node", "size", "place"])
 
     packed = ["gram", "row", "place", "node", "size"]
     schema = pa.schema([("block", pa.int32()), ("columns", pa.int32()), ("rows", pa.int32()), *((c, pa.binary()) for c in packed)])
@@ -199,7 +195,7 @@ def _rare_columns(docs: DataFrame, n: int, percent: int, levels, hot: int, block
 
 
 def _hot_columns(docs: DataFrame, n: int, percent: int, levels, hot: int) -> DataFrame:
-    """The columns of level ``hot`` and above, each with its hub; no task holds a whole column."""
+    """The columns of level ``hot`` and above; no task holds a whole column."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, seen = Hasher(), set()
@@ -212,13 +208,9 @@ def _hot_columns(docs: DataFrame, n: int, percent: int, levels, hot: int) -> Dat
                 common = levels.value[gram >> np.uint64(64 - LEVEL_BITS)] >= hot
                 gram, row, place = gram[common], row[common], place[common]
                 node, size = (np.array([p[i] for p in parts], np.int64)[row] for i in (1, 2))
-                rank = _hub_rank(gram, node).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (gram.view(np.int64), node, size.astype(np.int32), place, rank)], ["gram", "node", "size", "place", "rank"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (gram.view(np.int64), node, size.astype(np.int32), place)], ["gram", "node", "size", "place"])
 
-    columns = cut_lineage(docs.select("text").mapInArrow(read, "gram long, node long, size int, place int, rank long").distinct(), "hot-columns")
-    hubs = columns.groupBy("gram").agg(F.min(F.struct("rank", "node", "size", "place")).alias("h"))
-    hubs = hubs.select("gram", F.col("h.node").alias("hub"), F.col("h.size").alias("hub_size"), F.col("h.place").alias("hub_place"))
-    return columns.drop("rank").join(hubs, "gram")
+    return docs.select("text").mapInArrow(read, SHARED).distinct()
 
 
 def _node_filter(nodes: DataFrame) -> np.ndarray:
@@ -280,6 +272,32 @@ def _linked(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFram
     return pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y").mapInArrow(count, "a long, b long")
 
 
+def _closest_hubs(met: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each text with the few hubs that share most columns with it."""
+    counted = met.groupBy("node", "hub").agg(F.count("*").alias("n"))
+    best = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "hub"))
+    near = counted.withColumn("best", best).where(F.col("best") <= HUBS_TRIED)
+    return near.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+
+
+def _mixed_columns(placed: DataFrame) -> DataFrame:
+    """The columns that hold texts of several components, each row with its share of the pairs between those."""
+    by_part = placed.groupBy("gram", "part").agg(F.count("*").alias("n"))
+    mixed = by_part.groupBy("gram").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same")).where("n * n > same")
+    return placed.join(mixed, "gram").select("gram", "node", "size", "place", "known", "part", ((F.col("n") - F.col("same") / F.col("n")) / 2).alias("products"))
+
+
+def _hubs_elsewhere(placed: DataFrame, turn: int) -> DataFrame:
+    """Each row of the mixed columns with a hub of its column that lies in another component."""
+    rank = F.struct(-F.col("known"), F.xxhash64("node", F.pmod("gram", F.lit(HUBS)), F.lit(turn)))
+    least = placed.groupBy("gram", "part").agg(F.min(F.struct(rank.alias("rank"), "node", "size", "place")).alias("h"))
+    first = least.withColumn("k", F.row_number().over(Window.partitionBy("gram").orderBy("h"))).where("k <= 2")
+    two = first.groupBy("gram").agg(*(F.max(F.when(F.col("k") == k, F.struct("part", "h"))).alias(name) for k, name in ((1, "one"), (2, "two"))))
+    hub = F.when(F.col("part") == F.col("one.part"), F.col("two.h")).otherwise(F.col("one.h"))
+    joined = placed.join(two, "gram").withColumn("h", hub)
+    return joined.select("node", "size", "place", F.col("h.node").alias("hub"), F.col("h.size").alias("hub_size"), F.col("h.place").alias("hub_place"))
+
+
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 75, hot: int = 13) -> DataFrame:
     """(``id_col``, n_shingles, component_id) of every document.
 
@@ -316,28 +334,40 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def needed(prefix: str) -> Column:
         return F.ceil(percent * (F.col("size") + F.col(f"{prefix}_size")) / (100 + percent))
 
-    # Hubs only save work later on, so just those that share many columns are tried.
-    pairs = shared.where((F.col("hub") != F.col("node")) & possible("hub"))
-    pairs = pairs.groupBy("node", "hub").agg(F.count("*").alias("n"), F.min("size").alias("size")).where(F.col("n") * (8 * HUBS) >= F.col("size"))
-    pairs = cut_lineage(pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(), "hub-pairs")
-    links = cut_lineage(_linked(pairs, texts, n, percent), "hub-links")
-    parts = connected_components(links)
+    # Texts try hubs of other components for as long as that saves much of what is left to multiply out.
+    # Originals hold few n-grams of their own, so texts that share most of their columns make good hubs.
+    known = shared.groupBy("node").agg((F.count("*") * 20 / F.first("size")).cast("int").alias("known"))
+    placed = shared.join(known, "node").withColumn("part", F.col("node"))
+    links, tried, turn, before = None, None, 0, None
+    while True:
+        placed = cut_lineage(_mixed_columns(placed), "mixed-columns")
+        rows, products = placed.agg(F.count("*"), F.sum("products")).first()
+        if not rows or products <= rows or before and products > 0.8 * before:
+            break
+        pairs = _closest_hubs(_hubs_elsewhere(placed, turn).where(possible("hub")))
+        pairs = cut_lineage(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "hub-pairs")
+        found = cut_lineage(_linked(pairs, texts, n, percent), "hub-links")
+        tried = tried.unionByName(pairs) if tried else pairs
+        if found.isEmpty():
+            break
+        links = links.unionByName(found) if links else found
+        parts = placed.select("node", "part").distinct()
+        ends = found.join(parts.select(F.col("node").alias("a"), F.col("part").alias("x")), "a").join(parts.select(F.col("node").alias("b"), F.col("part").alias("y")), "b")
+        renamed = connected_components(ends, "x", "y").select(F.col("node").alias("part"), "component")
+        placed = placed.join(renamed, "part", "left").withColumn("part", F.coalesce("component", "part")).drop("component")
+        turn, before = turn + 1, products
 
     # What is left: pairs of different components that meet in a column.
-    part = F.coalesce("component", "node").alias("part")
-    placed = shared.join(parts, "node", "left").select("gram", "node", "size", "place", part)
-    mixed = placed.groupBy("gram").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p != q").select("gram")
-    placed = cut_lineage(placed.join(mixed, "gram"), "mixed-columns")
     other = placed.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "place", "part")))
     # With ``spare`` more columns than one common column needs, a linked pair meets in ``spare`` + 1 of them.
     listed = F.ceil(percent * F.greatest("size", "other_size") / 100)
     spare = F.greatest(F.lit(0), F.least(needed("other") - listed, F.floor(needed("other") / SPARE)))
     met = placed.join(other, "gram").where((F.col("part") != F.col("other_part")) & (F.col("node") < F.col("other_node")) & possible("other", spare))
     met = met.groupBy(F.col("node").alias("a"), F.col("other_node").alias("b")).agg(F.count("*").alias("n"), F.first(spare).alias("spare"))
-    met = met.where("n > spare").select("a", "b").join(pairs, ["a", "b"], "left_anti")
+    met = met.where("n > spare").select("a", "b")
+    met = met.join(tried, ["a", "b"], "left_anti") if tried else met
     more = cut_lineage(_linked(cut_lineage(met, "other-pairs"), texts, n, percent), "other-links")
-    if not more.isEmpty():
-        parts = connected_components(links.unionByName(more))
+    parts = connected_components(links.unionByName(more) if links else more)
 
     named = sets.join(parts.withColumnRenamed("node", "key"), "key", "left").select("doc", "size", F.coalesce("component", "key").alias("part"))
     first = named.where("part is not null").groupBy("part").agg(F.min("doc").alias("component_id"))
