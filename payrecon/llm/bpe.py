@@ -75,7 +75,7 @@ class WordTable(dict):
 
     common: dict[str, bytes] = {}
 
-    def __init__(self, tokenizer_json: str, words: re.Pattern = WORDS, keep: int = 800_000):
+    def __init__(self, tokenizer_json: str, words: re.Pattern = WORDS, keep: int = 250_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
