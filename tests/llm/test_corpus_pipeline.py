@@ -22,5 +22,6 @@ def test_one_copy_stays_whatever_the_ids(spark):
     # Made-up texts: repeated rows, null ids, and one id with two texts.
     a, b, c = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
     rows = [(1, a), (1, a), (None, b), (None, b), (2, a), (2, c)]
-    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
-    assert sorted((r["text"], r["doc_id"]) for r in kept) == [(a, 1), (b, None), (c, 2)]
+    docs = spark.createDataFrame([(*row, "own") for row in rows], "doc_id long, text string, row_key string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((r["text"], r["doc_id"], r["row_key"]) for r in kept) == [(a, 1, "own"), (b, None, "own"), (c, 2, "own")]
