@@ -29,10 +29,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
     Rows are told apart by a key of their own, as ids may be null or repeated.
     """
-    rows = cut_lineage(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
-    groups = ngram_join.jaccard_components(rows, id_col="row_key").join(rows.select("row_key", "doc_id"), "row_key")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))["row_key"]
-    return rows.join(groups.groupBy("component_id").agg(first.alias("row_key")), "row_key", "left_semi").select(docs.columns)
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    rows = cut_lineage(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    groups = ngram_join.jaccard_components(rows, id_col=key).join(rows.select(key, "doc_id"), key)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", key))[key]
+    return rows.join(groups.groupBy("component_id").agg(first.alias(key)), key, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
