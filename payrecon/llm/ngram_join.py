@@ -28,6 +28,7 @@ LEVEL_BITS = 24
 FILTER_BITS = 27
 HUBS = 6
 HUBS_TRIED = 3
+PRODUCTS_PER_COLUMN = 4  # pairs multiplied out per row cost less than another round
 COLUMNS_PER_BLOCK = 2_000_000
 SPARE = 40  # pairs are tried on one more column for so many that they must share
 
@@ -342,7 +343,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     while True:
         placed = cut_lineage(_mixed_columns(placed), "mixed-columns")
         rows, products = placed.agg(F.count("*"), F.sum("products")).first()
-        if not rows or products <= rows or before and products > 0.8 * before:
+        if not rows or products <= PRODUCTS_PER_COLUMN * rows or before and products > 0.8 * before:
             break
         pairs = _closest_hubs(_hubs_elsewhere(placed, turn).where(possible("hub")))
         pairs = cut_lineage(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "hub-pairs")
