@@ -26,6 +26,8 @@ class ReconParams:
     as_of: date = date(2026, 3, 15)
     lookback_months: int = 2
     sales_lookback_days: int = 30
+    # Take orders from this date on instead, for jobs over the whole history.
+    sales_from: date | None = None
     fee: Decimal = Decimal("13.92")
     fee_tolerance: Decimal = Decimal("0.75")
     max_diff: Decimal = Decimal("800.00")
@@ -45,7 +47,7 @@ class ReconParams:
 
     @property
     def sales_cutoff(self) -> date:
-        return self.bank_cutoff - timedelta(days=self.sales_lookback_days)
+        return self.sales_from or self.bank_cutoff - timedelta(days=self.sales_lookback_days)
 
     def with_(self, **changes) -> "ReconParams":
         return replace(self, **changes)

@@ -139,15 +139,27 @@ def select_accounts(accounts: DataFrame, params: ReconParams) -> DataFrame:
     return bank.unionByName(platform)
 
 
+def platform_accounts(accounts: DataFrame, params: ReconParams) -> DataFrame:
+    """Active accounts by side and platform: the bank's for every platform, others by their own key.
+
+    Columns: Lado, Cuenta, CodigoCuenta, Nombre; Cuenta is the normalised platform text
+    of the credit side and empty on the bank's.
+    """
+    active = accounts.where(F.col("Activo") == 1)
+    bank = active.where(F.col("Clave") == F.lit(params.bank_account_key)).select(F.lit("BANCO").alias("Lado"), F.lit("").alias("Cuenta"), "CodigoCuenta", "Nombre")
+    return bank.unionByName(active.select(F.lit("AGREGADOR").alias("Lado"), normalize_key("Clave").alias("Cuenta"), "CodigoCuenta", "Nombre"))
+
+
 def journal_lines(
-    lines: DataFrame, accounts: DataFrame, params: ReconParams, totals: DataFrame | None = None
+    lines: DataFrame, accounts: DataFrame, params: ReconParams, totals: DataFrame | None = None, by_platform: bool = False
 ) -> DataFrame:
     """Expand each line into a debit leg and a credit leg, one per selected account.
 
     Both legs come from one pass over the lines (an explode of the two sides),
     joined on the side label to the selected accounts: no account drops the leg,
     two double it.  A pending line with no bank amount gets no debit leg.  The
-    per-date totals are an aggregate with one row per date, joined back.
+    per-date totals are an aggregate with one row per date, joined back.  With
+    ``by_platform`` each line's credit goes to the accounts of its own platform.
     """
     if totals is None:
         totals = settlement_totals(lines)
@@ -157,8 +169,12 @@ def journal_lines(
         | (F.col("TipoObs") != "PENDIENTE")
         | (F.col("ImporteBancoSuc") != 0)
     )
-    acc = select_accounts(accounts, params)
-    legs = legs.join(acc, "Lado").join(
+    if by_platform:
+        legs = legs.withColumn("Cuenta", F.when(F.col("Lado") == "BANCO", F.lit("")).otherwise(normalize_key("Agregador")))
+        legs = legs.join(platform_accounts(accounts, params), ["Lado", "Cuenta"])
+    else:
+        legs = legs.join(select_accounts(accounts, params), "Lado")
+    legs = legs.join(
         totals, ["FechaPago", "Agregador"]
     )
     debit = F.col("Lado") == "BANCO"

@@ -111,14 +111,14 @@ def order_group_sums(orders: DataFrame, params: ReconParams) -> DataFrame:
 
 
 def payouts_from_sums(
-    sums: DataFrame, calendar: DataFrame, branches: DataFrame, params: ReconParams
+    sums: DataFrame, calendar: DataFrame, branches: DataFrame, params: ReconParams, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Expected payouts from the per-group sums: pay date, amount, branch and trace key.
 
     Saturday and Sunday fold into Friday and pay on Friday's anchor, so the
     anchor, the pay date and (with ``calendar_fanout``) the business-day
     multiplier follow from the base date alone; groups no business day follows
-    are dropped.
+    are dropped.  ``keep`` names further columns of ``sums`` to pass on.
     """
     with_anchor = sums.withColumn("_anchor", payment_anchor("FechaBase"))
     paid = attach_next_business_day(
@@ -136,7 +136,7 @@ def payouts_from_sums(
     resolved = resolved.withColumn(
         "Rastreo", trace_key(params.platform, "FechaPago", "Sucursal", "FechaBase")
     )
-    return resolved.select(*EXPECTED_COLUMNS)
+    return resolved.select(*EXPECTED_COLUMNS, *keep)
 
 
 def expected_settlements(

@@ -14,6 +14,7 @@ from payrecon.operators import branches as br
 from payrecon.operators import calendar as cal
 from payrecon.operators import journal as jr
 from payrecon.operators import matching as mt
+from payrecon.operators import platforms as pf
 from payrecon.operators import settlements as st
 from payrecon.session import cut_lineage
 from payrecon.sources.sinks import replace_partitions, write_partitioned
@@ -224,6 +225,14 @@ def reconcile(
     return journal
 
 
+def reconcile_by_platform(spark, data_dir, params: ReconParams = DEFAULT_PARAMS) -> DataFrame:
+    """One journal for every platform found in the orders, each against its own deposits."""
+    t = Tables(spark, data_dir)
+    return pf.reconcile_platforms(
+        t.platform_orders, t.bank_movements, t.treasury_calendar, t.branch_catalog, t.ledger_accounts, params
+    )
+
+
 def journal_balance(
     spark, data_dir, params: ReconParams = DEFAULT_PARAMS, fail: bool = True
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from payrecon.config import DEFAULT_PARAMS, ReconParams
@@ -12,9 +14,13 @@ from payrecon.operators import reports as rp
 from payrecon.operators import settlements as st
 from payrecon.operators import suggestions as sg
 from payrecon.plans.reconciliation import Reconciliation
+from payrecon.session import cut_lineage
 from payrecon.sources.tables import Tables
 
 
+HISTORY_START = date(1900, 1, 1)
+
+
 def status_counts_by_date(spark, data_dir, params: ReconParams = DEFAULT_PARAMS) -> DataFrame:
     """Per pay date and status: lines and the money they hold."""
     return rp.status_counts_by_date(Reconciliation(spark, data_dir, params).lines)
@@ -146,9 +152,10 @@ def approx_top_branches(spark, data_dir, params: ReconParams = DEFAULT_PARAMS) -
 
 
 def payout_forecast(spark, data_dir, params: ReconParams = DEFAULT_PARAMS) -> DataFrame:
-    """Each branch's expected payouts for the coming weeks from its weekday profile."""
-    run = Reconciliation(spark, data_dir, params)
-    return fc.payout_forecast(run.expected, run.tables.treasury_calendar)
+    """Each branch's expected payouts for the coming weeks from all payouts it ever had."""
+    t = Tables(spark, data_dir)
+    history = st.expected_settlements(t.platform_orders, t.treasury_calendar, t.branch_catalog, params.with_(sales_from=HISTORY_START))
+    return fc.payout_forecast(cut_lineage(history, "payout-history"), t.treasury_calendar)
 
 
 def unmapped_name_suggestions(spark, data_dir) -> DataFrame:
