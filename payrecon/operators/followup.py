@@ -9,6 +9,7 @@ from payrecon.config import ReconParams
 from payrecon.functions.dates import base_date
 from payrecon.operators.branches import branch_resolution
 from payrecon.operators.calendar import count_business_days
+from payrecon.operators.matching import number_by_id
 from payrecon.operators.settlements import mark_kept_orders, money
 from payrecon.session import cut_lineage
 
@@ -58,6 +59,43 @@ def deposit_delay_profile(deposits_left: DataFrame, expected_left: DataFrame, ca
     return delayed.groupBy("IdSuc", "Sucursal", "DiasHabiles").agg(F.sum("_rows").alias("Pagos"), money(F.sum(F.col("Importe") * F.col("_rows"))).alias("Importe"))
 
 
+def settle_late_deposits(deposits_left: DataFrame, expected_left: DataFrame, params: ReconParams) -> DataFrame:
+    """Columns: FechaPago, IdSuc, Sucursal, Rastreo, Importe, BancoId, FechaDeposito.
+
+    Each unexplained deposit, by date and id, settles the oldest payout still open that has
+    exactly its amount and an earlier pay date.  Payouts that stay open have no deposit, and
+    deposits that find none have no payout.  Payouts need a trace key and a pay date in the
+    window of deposits; rows repeated on either side count once.
+
+    Oldest first means that the n-th deposit to settle anything settles the n-th payout of
+    its amount.  How many have settled by each date follows from running counts per amount
+    and date, so no task goes through the rows of an amount one by one.
+    """
+    key = ["Importe", "FechaPago"]
+    amount = F.col("ImporteEsperado").alias("Importe")
+    open_ = expected_left.where(F.col("Rastreo").isNotNull() & (F.col("FechaPago") >= F.lit(params.bank_cutoff)))
+    payouts = cut_lineage(open_.select("FechaPago", "IdSuc", "Sucursal", "Rastreo", amount).distinct(), "open-payouts")
+    deposits = deposits_left.select("BancoId", "FechaPago", F.col("ImporteBanco").alias("Importe")).dropDuplicates(["BancoId"])
+    deposits = cut_lineage(number_by_id(deposits, key, "BancoId"), "late-deposits")
+
+    days = payouts.select(*key, F.lit(1).alias("_owed"), F.lit(0).alias("_paid")).unionByName(deposits.select(*key, F.lit(0).alias("_owed"), F.lit(1).alias("_paid")))
+    days = days.groupBy(*key).agg(F.sum("_owed").alias("_owed"), F.sum("_paid").alias("_paid"))
+    by_date = Window.partitionBy("Importe").orderBy("FechaPago")
+    so_far, earlier = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow), by_date.rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_owed_before", F.coalesce(F.sum("_owed").over(earlier), F.lit(0))).withColumn("_arrived", F.sum("_paid").over(so_far))
+    # Deposits beyond the payouts owed before them can never settle one.
+    days = days.withColumn("_settled", F.col("_arrived") - F.greatest(F.lit(0), F.max(F.col("_arrived") - F.col("_owed_before")).over(so_far)))
+    days = days.withColumn("_settled_before", F.coalesce(F.lag("_settled").over(by_date), F.lit(0))).select(*key, "_owed_before", "_settled", "_settled_before")
+
+    place = F.row_number().over(Window.partitionBy(*key).orderBy("Rastreo", F.col("IdSuc").asc_nulls_first(), F.col("Sucursal").asc_nulls_first()))
+    payouts = payouts.join(days, key).withColumn("_n", F.col("_owed_before") + place)
+    number = F.col("_settled_before") + F.col("_rn")
+    deposits = deposits.join(days, key).select("BancoId", F.col("FechaPago").alias("FechaDeposito"), "Importe", F.when(number <= F.col("_settled"), number).alias("_n"))
+    columns = ["FechaPago", "IdSuc", "Sucursal", "Rastreo", "Importe", "BancoId", "FechaDeposito"]
+    settled = payouts.join(deposits.where(F.col("_n").isNotNull()), ["Importe", "_n"], "left").select(*columns)
+    return settled.unionByName(deposits.where(F.col("_n").isNull()).select("BancoId", "FechaDeposito", "Importe"), allowMissingColumns=True).select(*columns)
+
+
 def branch_receivables(expected: DataFrame, pairs: DataFrame, params: ReconParams) -> DataFrame:
     """Columns: IdSuc, Sucursal, Mes, SaldoInicial, Esperado, Cobrado, SaldoFinal.
 

@@ -42,6 +42,12 @@ def deposit_delay_profile(spark, data_dir, params: ReconParams = DEFAULT_PARAMS)
     return fu.deposit_delay_profile(run.cascade.deposits_left, run.cascade.expected_left, run.tables.treasury_calendar)
 
 
+def settle_late_deposits(spark, data_dir, params: ReconParams = DEFAULT_PARAMS) -> DataFrame:
+    """Unpaid payouts cleared with later deposits of the same amount, and what stays open."""
+    run = Reconciliation(spark, data_dir, params)
+    return fu.settle_late_deposits(run.cascade.deposits_left, run.cascade.expected_left, params)
+
+
 def branch_receivables(spark, data_dir, params: ReconParams = DEFAULT_PARAMS) -> DataFrame:
     """Monthly statement of what the platform owes each branch."""
     run = Reconciliation(spark, data_dir, params)

@@ -127,6 +127,26 @@ def test_delays_match_brute_force(spark):
     assert {tuple(r[:3]): list(r[3:]) for r in got} == dict(want)
 
 
+def test_late_deposits_settle_the_oldest_payout(spark):
+    draw = random.Random(12)
+    params = ReconParams(as_of=date(2024, 3, 15))
+    day = lambda: date(2023, 12, 28) + timedelta(days=draw.randint(0, 25))
+    # Made-up rows: few amounts and dates, so that queues form on both sides; some rows repeat.
+    payouts = [(day(), None, None, "s", draw.choice([None, 1, 2]), None, None, draw.choice([None, "r1", "r2", "R3"]), D(draw.randint(1, 4))) for _ in range(120)]
+    deposits = [(i, day(), D(draw.randint(1, 5))) for i in range(70)]
+    waiting = sorted({(p[0], p[7], p[4] is not None, p[4] or 0, p[8]) for p in payouts if p[7] and p[0] >= params.bank_cutoff})
+    want = set()
+    for i, paid, amount in sorted(deposits, key=lambda d: (d[1], d[0])):
+        first = next((p for p in waiting if p[4] == amount and p[0] < paid), None)
+        if first:
+            waiting.remove(first)
+        want.add((*((first[0], first[3] or None, "s", first[1]) if first else (None,) * 4), amount, i, paid))
+    want |= {(p[0], p[3] or None, "s", p[1], p[4], None, None) for p in waiting}
+    left = spark.createDataFrame(deposits + deposits[:9], "BancoId bigint, FechaPago date, ImporteBanco decimal(18,2)")
+    got = [tuple(r) for r in fu.settle_late_deposits(left, spark.createDataFrame(payouts + payouts[:9], EXPECTED), params).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
 def test_receivables_run_through_idle_months(spark):
     params = ReconParams(as_of=date(2024, 3, 15))
     rows = [(date(2023, 12, 30), 1, "a", "9"), (JAN(5), 1, "a", "100"), (JAN(9), 1, "a", "-20"), (date(2024, 3, 1), 1, "a", None), (date(2024, 2, 1), None, "b", "7"), (date(2024, 2, 1), None, "b", "7"), (date(2024, 4, 2), 2, None, "0")]

@@ -2,6 +2,7 @@
 
 import os
 
+from payrecon.operators.payments import double_payments
 from payrecon.plans.payments import read_payment_workbooks, run_payments_report, write_quarantine
 from payrecon.plans.reports import payout_forecast
 from payrecon.sources.catalog_csv import write_catalog_csv
@@ -38,6 +39,18 @@ def test_flagged_rows_are_written_apart(spark, scratch):
     assert [r["fila"] for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == [2]
 
 
+def test_invoices_entered_twice(spark):
+    rows = [("a", 2, 1, " Factura\t 7", "10"), ("a", 2, 1, " Factura\t 7", "10"), ("b", 2, 5, "FACTURA\u00a07 ", "10.0"), ("b", 3, 5, "factura 7", "4"), ("b", 4, 1, "once", "1"), ("c", 2, 1, "x", "abc"), ("c", 3, 1, "X", None), ("c", 4, 1, " ", "1"), ("c", 5, 1, " ", "1"), ("c", 6, 1, None, "1")]
+    got = sorted(tuple(r) for r in double_payments(spark.createDataFrame(rows, ddl("payment_rows"))).collect())
+    assert got == [
+        ("a", 2, 1, "factura 7", 10.0, 3, True),
+        ("b", 2, 5, "factura 7", 10.0, 3, True),
+        ("b", 3, 5, "factura 7", 4.0, 3, False),
+        ("c", 2, 1, "x", 0.0, 2, True),
+        ("c", 3, 1, "x", 0.0, 2, True),
+    ]
+
+
 def test_forecasts_rest_on_the_whole_history(spark, scratch):
     # Made-up orders: 100 pesos on five Mondays of 2025, long before the reconciliation's window, and on one in 2026.
     days = ["2025-09-01", "2025-09-08", "2025-10-06", "2025-11-03", "2025-11-10", "2026-03-02"]
