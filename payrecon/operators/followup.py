@@ -10,7 +10,7 @@ from payrecon.functions.dates import base_date
 from payrecon.operators.branches import branch_resolution
 from payrecon.operators.calendar import count_business_days
 from payrecon.operators.matching import number_by_id
-from payrecon.operators.settlements import mark_kept_orders, money
+from payrecon.operators.settlements import kept_orders, mark_kept_orders, money
 from payrecon.session import cut_lineage
 
 
@@ -40,6 +40,29 @@ def trace_orders(orders: DataFrame, expected: DataFrame, pairs: DataFrame, param
     return joined.select("IdPedido", "FechaPago", "Rastreo", "ImporteEsperado", state.alias("Estado"), F.coalesce(deposits, F.array().cast("array<bigint>")).alias("Depositos"))
 
 
+def order_net_receipts(orders: DataFrame, expected: DataFrame, pairs: DataFrame, params: ReconParams) -> DataFrame:
+    """Columns: Rastreo, IdPedido, FechaPago, PagoSucursal, Neto.
+
+    What the platform really paid for each order: the deposits matched to a payout, spread
+    over its orders in proportion to their amounts.  An order takes the difference of two
+    rounded running shares, so it is at most a cent off and a payout's orders add up to its
+    receipt exactly.  Orders count once however often they were delivered, and a missing
+    amount counts as 0; where the amounts add up to 0 or less, Neto is null.
+    """
+    receipts = pairs.where(F.col("Rastreo").isNotNull()).groupBy(F.col("Rastreo").alias("_trace")).agg(F.sum("ImporteBancoSuc").alias("_receipt"))
+    payouts = expected.where(F.col("ImporteEsperado") > 0).select("SucursalOrigen", "FechaBase", "FechaPago", "Rastreo").distinct()
+    payouts = payouts.join(receipts, F.col("Rastreo") == F.col("_trace"))
+    rows = kept_orders(orders, params).select("IdPedido", "Sucursal", base_date(F.to_date("Fecha")).alias("_base"), "PagoSucursal")
+    rows = rows.join(payouts, F.col("Sucursal").eqNullSafe(F.col("SucursalOrigen")) & (F.col("_base") == F.col("FechaBase"))).dropDuplicates(["Rastreo", "IdPedido"])
+    one = Window.partitionBy("Rastreo")
+    amount = F.coalesce("PagoSucursal", F.lit(0))
+    up_to = F.sum(amount).over(one.orderBy("IdPedido").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumn("_total", F.sum(amount).over(one)).withColumn("_up_to", up_to)
+    share = lambda c: money(F.col("_receipt").cast("double") * c.cast("double") / F.when(F.col("_total") > 0, F.col("_total")).cast("double"))
+    net = share(F.col("_up_to")) - share(F.col("_up_to") - amount)
+    return rows.select("Rastreo", "IdPedido", "FechaPago", "PagoSucursal", net.cast("decimal(18,2)").alias("Neto"))
+
+
 def deposit_delay_profile(deposits_left: DataFrame, expected_left: DataFrame, calendar: DataFrame) -> DataFrame:
     """Columns: IdSuc, Sucursal, DiasHabiles, Pagos, Importe.
 

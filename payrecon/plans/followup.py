@@ -36,6 +36,12 @@ def trace_orders(spark, data_dir, params: ReconParams = DEFAULT_PARAMS) -> DataF
     return fu.trace_orders(run.tables.platform_orders, run.expected, run.cascade.pairs, params)
 
 
+def order_net_receipts(spark, data_dir, params: ReconParams = DEFAULT_PARAMS) -> DataFrame:
+    """What the platform really paid for each order of a paid payout."""
+    run = Reconciliation(spark, data_dir, params)
+    return fu.order_net_receipts(run.tables.platform_orders, run.expected, run.cascade.pairs, params)
+
+
 def deposit_delay_profile(spark, data_dir, params: ReconParams = DEFAULT_PARAMS) -> DataFrame:
     """Per branch, how many business days late deposits of an unpaid payout's amount came."""
     run = Reconciliation(spark, data_dir, params)

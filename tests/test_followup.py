@@ -83,6 +83,23 @@ def test_traced_orders_without_amount_name_or_date(spark):
     assert Counter((r["IdPedido"], r["Estado"], tuple(r["Depositos"])) for r in rows) == {(0, "PAGADO", (7,)): 2, (1, "SIN_IMPORTE", ()): 2, (2, "FUERA", ()): 2, (3, "FUERA", ()): 2}
 
 
+def test_receipts_are_spread_over_orders(spark):
+    amounts = [D("10.01"), D("20.02"), None, D("-3.33"), D("33.33"), D("0.07")] * 5
+    sales = [(datetime(2024, 1, 2, 8), "Centro", a, "UBER") for a in amounts] + [(datetime(2024, 1, 2, 8), "Sur", D(2000), "UBER"), (datetime(2024, 1, 3), "Norte", a1 := D(50), "UBER"), (datetime(2024, 1, 3), "Norte", -a1 - 1, "UBER")]
+    given = frames(spark, sales=sales, bank=[(1, JAN(3), D("287.65"), "UBER"), (2, JAN(4), D(49), "UBER")])
+    # The refund of 51.00 is delivered once and the sale of 50.00 three times, so the payout is positive.
+    orders = given["platform_orders"]
+    orders = orders.unionByName(orders.where("Sucursal = 'Norte' and PagoSucursal > 0")).unionByName(orders.where("Sucursal = 'Norte' and PagoSucursal > 0"))
+    run = Reconciliation.from_frames(spark, PARAMS, **given | {"platform_orders": orders})
+    rows = fu.order_net_receipts(orders, run.expected, run.cascade.pairs, PARAMS).collect()
+    centre = {r["IdPedido"]: r["Neto"] for r in rows if "Centro" in r["Rastreo"]}
+    total = sum(a or 0 for a in amounts)
+    assert sorted(centre) == list(range(30)) and sum(centre.values()) == D("287.65")
+    assert all(abs(centre[i] - D("287.65") * (a or 0) / total) <= D("0.01") for i, a in enumerate(amounts))
+    assert [(r["IdPedido"], r["Neto"]) for r in sorted(rows) if "Norte" in r["Rastreo"]] == [(31, None), (32, None)]
+    assert len(rows) == 32
+
+
 def test_every_order_is_traced_once_per_payout(spark):
     path = data_dir("odd")
     params = ReconParams()
