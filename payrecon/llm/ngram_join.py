@@ -338,10 +338,10 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # Texts try hubs of other components for as long as that saves much of what is left to multiply out.
     # Originals hold few n-grams of their own, so texts that share most of their columns make good hubs.
     known = shared.groupBy("node").agg((F.count("*") * 20 / F.first("size")).cast("int").alias("known"))
-    placed = shared.join(known, "node").withColumn("part", F.col("node"))
+    parts, columns = cut_lineage(known.withColumn("part", F.col("node")), "text-parts"), shared
     links, tried, turn, before = None, None, 0, None
     while True:
-        placed = cut_lineage(_mixed_columns(placed), "mixed-columns")
+        placed = cut_lineage(_mixed_columns(columns.join(parts, "node")), "mixed-columns")
         rows, products = placed.agg(F.count("*"), F.sum("products")).first()
         if not rows or products <= PRODUCTS_PER_COLUMN * rows or before and products > 0.8 * before:
             break
@@ -352,10 +352,10 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         if found.isEmpty():
             break
         links = links.unionByName(found) if links else found
-        parts = placed.select("node", "part").distinct()
         ends = found.join(parts.select(F.col("node").alias("a"), F.col("part").alias("x")), "a").join(parts.select(F.col("node").alias("b"), F.col("part").alias("y")), "b")
         renamed = connected_components(ends, "x", "y").select(F.col("node").alias("part"), "component")
-        placed = placed.join(renamed, "part", "left").withColumn("part", F.coalesce("component", "part")).drop("component")
+        parts = cut_lineage(parts.join(renamed, "part", "left").select("node", "known", F.coalesce("component", "part").alias("part")), "text-parts")
+        columns = placed.select("gram", "node", "size", "place")
         turn, before = turn + 1, products
 
     # What is left: pairs of different components that meet in a column.
