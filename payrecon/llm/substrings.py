@@ -2,11 +2,10 @@
 
 A string of ``length`` bytes that also starts in a document with a smaller id is a copy.
 Texts are kept in blocks.  Neighbouring strings with the same fingerprint form a segment,
-cut by content alone, so that copied text has the same segments except at its ends.
-Segments are compared first, by fingerprint and hash.  Only where segments with one
-fingerprint differ must single strings be compared: each block sorts the suffixes that
-start there by the deep-shallow method, which groups its equal strings, and sends one
-hash for each of them to be compared across blocks.
+cut by content alone, so that equal strings lie in segments with the same fingerprint.
+The bytes of all segments with one fingerprint meet in one task.  Segments that are equal
+from end to end are settled at once; where others remain, their suffixes are sorted by the
+deep-shallow method, which brings equal strings together.  Bytes decide, never hashes.
 """
 
 from __future__ import annotations
@@ -24,7 +23,8 @@ from payrecon.session import cut_lineage
 
 BLOCK_BYTES = 4 << 20
 CHUNK = 1 << 17
-SHALLOW = 32
+SHALLOW = 48
+SORTED_STRINGS = 1 << 20  # sorted at once, unless one fingerprint has more
 FOLD = 4  # fingerprints of 32 bits are remembered 16 to a bit
 PARTS = 1024
 NULL_ID = 2**63 - 1
@@ -98,9 +98,10 @@ def sort_suffixes(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.nda
     is a multikey quicksort on eight bytes at a time.  Of the suffixes that still agree,
     groups of equal strings are done; blind tries order the others.
     """
+    shallow = min(SHALLOW, length // 8 * 8)
     order = np.arange(len(at))
     group = np.zeros(len(at), np.int64)
-    for depth in range(0, SHALLOW, 8):
+    for depth in range(0, shallow, 8):
         size = np.bincount(group, minlength=1)[group] if len(at) else group
         tied = np.flatnonzero(size > 1)
         key = _eight_bytes(data, at[order[tied]] + depth)
@@ -115,7 +116,7 @@ def sort_suffixes(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.nda
     tied = np.flatnonzero(np.repeat(ends - starts > 1, ends - starts))
     mine, first = at[order[tied]], at[order[starts[group[tied]]]]
     equal = np.ones(len(tied), bool)
-    for k in range(SHALLOW, length):
+    for k in range(shallow, length):
         equal &= data[mine + k] == data[first + k]
     fresh = np.zeros(len(at), bool)
     fresh[starts] = True
@@ -123,7 +124,7 @@ def sort_suffixes(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.nda
         a, b = starts[g], ends[g]
         trie = BlindTrie()
         for i in order[a:b].tolist():
-            trie.add(data[at[i] + SHALLOW : at[i] + length].tobytes(), i)
+            trie.add(data[at[i] + shallow : at[i] + length].tobytes(), i)
         for same in trie.groups():
             order[a : a + len(same)] = same
             fresh[a] = True
@@ -239,71 +240,98 @@ def _repeated_fingerprints(blocks: DataFrame, length: int, gram: int) -> np.ndar
     return bits
 
 
-ASKED = "range long, block long, mark binary, hash binary, id binary, begin binary, count binary"
-ANSWER = "block long, open boolean, begin binary, count binary"
+SENT = "range long, block long, mark binary, id binary, begin binary, count binary, text binary"
+COPIES = "block long, begin binary, count binary"
 
 
-def _places(runs: list[dict]) -> np.ndarray:
-    """Every place of the given runs of neighbours."""
-    if not runs:
-        return np.zeros(0, np.int64)
-    begin, count = (np.concatenate([unpack(r[c]) for r in runs]) for c in ("begin", "count"))
+def _places(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Every place of runs of neighbours."""
     return np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
 
 
-def _least_id(ids: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """The smallest id of each one's group; groups are numbered in order."""
-    return np.minimum.reduceat(ids, np.flatnonzero(np.diff(group, prepend=-1)))[group]
+def _marked(size: int, runs: list[dict] | None, length: int) -> np.ndarray:
+    """Which of ``size`` bytes the strings of the given runs cover."""
+    change = np.zeros(size + 1, np.int32)
+    for run in runs or []:
+        begin, count = unpack(run["begin"]), unpack(run["count"])
+        np.add.at(change, begin, 1)
+        np.add.at(change, begin + count + length - 1, -1)
+    return np.cumsum(change[:-1]) > 0
 
 
-def _groups(mark: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((value, mark))
-    return order, np.cumsum(np.concatenate([[0], (np.diff(value[order]) != 0) | (np.diff(mark[order]) != 0)]).astype(np.int64))
+def _pieces(items: np.ndarray, weight: np.ndarray, limit: int) -> list[np.ndarray]:
+    """The items in order, cut where their summed weight passes a multiple of ``limit``."""
+    return np.split(items, np.flatnonzero(np.diff(np.cumsum(weight) // limit)) + 1) if len(items) else []
 
 
-def _ask(block: Block, begin: np.ndarray, count: np.ndarray, mark: np.ndarray, value: np.ndarray, ranges: int, group: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-    """Messages of a block, one for each range of marks.
+def _equal_bytes(data: np.ndarray, one: np.ndarray, two: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Whether the stretches of ``size`` bytes from each ``one`` and each ``two`` on are equal."""
+    equal = np.ones(len(one), bool)
+    for part in _pieces(np.arange(len(one)), size, CHUNK):
+        differ = data[_places(one[part], size[part])] != data[_places(two[part], size[part])]
+        equal[part] = ~np.logical_or.reduceat(differ, np.cumsum(size[part]) - size[part])
+    return equal
 
-    Copies of another document of the block are settled here and go along as a message
-    to nobody; only those of the smallest id are sent.
-    """
-    if not len(begin):
-        return
-    if group is None:
-        order, group = _groups(mark, value)
-        begin, count, mark, value = begin[order], count[order], mark[order], value[order]
-    ids = block.ids[np.searchsorted(block.ends, begin, "right")]
-    copy = ids > _least_id(ids, group)
-    to = np.where(copy, -1 - block.number, (mark >> np.uint32(32 - ranges.bit_length() + 1)).astype(np.int64))
-    order = np.lexsort((begin, to))
-    parts = np.split(order, np.flatnonzero(np.diff(to[order])) + 1)
-    columns = [[to[p[0]] for p in parts], [block.number] * len(parts), *([pack(x[p]) for p in parts] for x in (mark, value, ids, begin, count))]
-    kinds = [pa.int64(), pa.int64()] + [pa.binary()] * 5
-    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["range", "block", "mark", "hash", "id", "begin", "count"])
-
-
-def _answer(table: pa.Table) -> pa.Table:
-    """Which entries of one range also stand in a smaller document.
-
-    An entry stays open when it is no copy, but others with its mark have another hash.
-    """
+
+def _whole_copies(data: np.ndarray, at: np.ndarray, size: np.ndarray, value: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which segments equal one with a smaller id; ``value`` is a hash that finds candidates."""
+    order = np.lexsort((ids, value))
+    first = np.diff(value[order], prepend=~value[order[:1]]) != 0
+    least = order[np.flatnonzero(first)][np.cumsum(first) - 1]
+    maybe = np.flatnonzero((ids[order] > ids[least]) & (size[order] == size[least]))
+    order, least = order[maybe], least[maybe]
+    copy = np.zeros(len(at), bool)
+    copy[order] = _equal_bytes(data, at[order], at[least], size[order])
+    return copy
+
+
+def _copied_strings(data: np.ndarray, at: np.ndarray, count: np.ndarray, ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """(segment, place in it) of each string that also stands in a segment with a smaller id."""
+    place, owner = _places(at, count), np.repeat(np.arange(len(at)), count)
+    order, string = sort_suffixes(data, place, length)
+    mine = ids[owner[order]]
+    least = np.minimum.reduceat(mine, np.flatnonzero(np.diff(string, prepend=-1)))[string]
+    copy = np.sort(order[mine > least])
+    return owner[copy], place[copy] - at[owner[copy]]
+
+
+def _meet(table: pa.Table, length: int) -> pa.Table:
+    """Runs of copied strings, by block, among all segments of one range of fingerprints."""
     if table.column("range")[0].as_py() < 0:
-        return pa.table({"block": table.column("block"), "open": [False] * len(table), "begin": table.column("begin"), "count": table.column("count")})
-    read = lambda name, kind=np.int64: [unpack(x, kind) for x in table.column(name).to_pylist()]
-    ids, begin, count = read("id"), read("begin"), read("count")
-    mark, value = np.concatenate(read("mark", np.uint32)), np.concatenate(read("hash", np.uint64))
-    order, group = _groups(mark, value)
-    copy, mixed = np.zeros(len(order), bool), np.zeros(len(order), bool)
-    flat = np.concatenate(ids)[order]
-    copy[order] = flat > _least_id(flat, group)
-    same = np.cumsum(np.diff(mark[order], prepend=mark[order[:1]]) != 0)
-    mixed[order] = (np.bincount(same[np.flatnonzero(np.diff(group, prepend=-1))]) > 1)[same]
-    cuts = np.cumsum([len(x) for x in ids])[:-1]
-    rows = []
-    for block, at, n, c, m in zip(table.column("block").to_pylist(), begin, count, np.split(copy, cuts), np.split(mixed, cuts)):
-        rows += [(block, is_open, pack(at[which]), pack(n[which])) for is_open, which in ((False, c), (True, m & ~c)) if which.any()]
-    kinds = {"block": pa.int64(), "open": pa.bool_(), "begin": pa.binary(), "count": pa.binary()}
-    return pa.table([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds.values())], names=list(kinds))
+        return table.select(["block", "begin", "count"])
+    mark, ids, begin, count = ([unpack(x, kind) for x in table.column(name).to_pylist()] for name, kind in (("mark", np.uint32), ("id", np.int64), ("begin", np.int64), ("count", np.int64)))
+    row = np.repeat(np.arange(len(table)), [len(c) for c in count])
+    hasher, texts, values = Hasher(), [], []
+    for packed, n in zip(table.column("text"), count):
+        end = np.cumsum(n + length - 1)
+        texts.append(np.frombuffer(pa.decompress(packed.as_buffer(), int(end[-1]), "zstd"), np.uint8))
+        values.append(hasher.stretches(hasher.prefix(_BYTE[texts[-1]]), end - n - length + 1, end))
+    data, value, mark, ids, begin, count = (np.concatenate(x) for x in (texts, values, mark, ids, begin, count))
+    size = count + length - 1
+    at = np.cumsum(size) - size
+    copy = _whole_copies(data, at, size, value, ids)
+    found = [(row[copy], begin[copy], count[copy])]
+
+    # Segments of several documents that share a fingerprint but differ somewhere.
+    rest = np.flatnonzero(~copy)
+    rest = rest[np.argsort(mark[rest], kind="stable")]
+    start = np.flatnonzero(np.diff(mark[rest].astype(np.int64), prepend=-1))
+    many = np.diff(np.append(start, len(rest)))
+    several = np.minimum.reduceat(ids[rest], start) < np.maximum.reduceat(ids[rest], start)
+    strings = np.add.reduceat(count[rest], start)[several]
+    for piece in _pieces(np.flatnonzero(several), strings, SORTED_STRINGS):
+        part = rest[_places(start[piece], many[piece])]
+        owner, place = _copied_strings(data, at[part], count[part], ids[part], length)
+        owner = part[owner]
+        new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(place, prepend=-1) != 1))
+        found.append((row[owner[new]], begin[owner[new]] + place[new], np.diff(np.append(new, len(owner)))))
+
+    row, begin, count = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((begin, row))
+    parts = np.split(order, np.flatnonzero(np.diff(row[order])) + 1) if len(order) else []
+    blocks = table.column("block").to_pylist()
+    columns = [[blocks[row[p[0]]] for p in parts], [pack(begin[p]) for p in parts], [pack(count[p]) for p in parts]]
+    return pa.table([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.binary(), pa.binary()))], names=["block", "begin", "count"])
 
 
 def remove_repeated_strings(
@@ -315,7 +343,8 @@ def remove_repeated_strings(
     document with a smaller id, judged on the texts as given; ``kept`` holds the other
     bytes.  Matches never cross documents, and texts shorter than ``length`` stay whole.
     A null text is empty; null ids count as the largest; rows with the same id do not
-    remove from each other.  ``length`` is at least 32 and above ``gram``.
+    remove from each other.  An empty table gives no rows, and other columns
+    are left out.  ``length`` is at least 32 and above ``gram``.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     blocks = cut_lineage(_blocks(texts, block_bytes), "text-blocks")
@@ -330,38 +359,30 @@ def remove_repeated_strings(
             slot = mark >> np.uint32(FOLD)
             hit = (bits.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
             begin, count, mark = at[first][hit], count[hit], mark[hit]
-            yield from _ask(block, begin, count, mark, block.hasher.stretches(block.prefix, begin, begin + count + length - 1), ranges)
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                block = Block(batch, row, Hasher())
-                block.prefix = block.hasher.prefix(_BYTE[block.data])
-                at = _places(batch.column("runs")[row].as_py())
-                order, string = sort_suffixes(block.data, at, length)
-                at = at[order]
-                value = block.hasher.stretches(block.prefix, at, at + length)
-                yield from _ask(block, at, np.ones(len(at), np.int64), (value >> np.uint64(32)).astype(np.uint32), value, ranges, string)
-
-    def compared(asked: DataFrame, name: str) -> DataFrame:
-        return cut_lineage(asked.groupBy("range").applyInArrow(_answer, ANSWER), name)
-
-    def per_block(answers: DataFrame) -> DataFrame:
-        return answers.groupBy("block").agg(F.collect_list(F.struct("begin", "count")).alias("runs"))
-
-    whole = compared(blocks.mapInArrow(segments, ASKED), "segments")
-    single = compared(blocks.join(per_block(whole.where("open")), "block").mapInArrow(strings, ASKED), "strings")
-    copies = per_block(whole.unionByName(single).where("not open"))
+            if not len(begin):
+                continue
+            size = count + length - 1
+            ids = block.ids[np.searchsorted(block.ends, begin, "right")]
+            # Copies within the block are settled here and go along as a message to nobody.
+            copy = _whole_copies(block.data, begin, size, block.hasher.stretches(block.prefix, begin, begin + size), ids)
+            to = np.where(copy, -1 - block.number, (mark >> np.uint32(33 - ranges.bit_length())).astype(np.int64))
+            order = np.lexsort((np.where(copy, begin, mark), to))
+            for p in np.split(order, np.flatnonzero(np.diff(to[order])) + 1):
+                sent = {"range": [to[p[0]]], "block": [block.number], "begin": [pack(begin[p])], "count": [pack(count[p])]}
+                if to[p[0]] >= 0:
+                    text = pa.compress(block.data[_places(begin[p], size[p])].tobytes(), "zstd", asbytes=True)
+                    sent |= {"mark": [pack(mark[p])], "id": [pack(ids[p])], "text": [text]}
+                yield pa.RecordBatch.from_arrays([pa.array(sent.get(f.name, [None]), f.type) for f in schema], schema=schema)
+
+    schema = pa.schema([("range", pa.int64()), ("block", pa.int64()), *((c, pa.binary()) for c in ("mark", "id", "begin", "count", "text"))])
+    met = blocks.mapInArrow(segments, SENT).groupBy("range").applyInArrow(lambda table: _meet(table, length), COPIES)
+    copies = met.groupBy("block").agg(F.collect_list(F.struct("begin", "count")).alias("runs"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 block = Block(batch, row, Hasher())
-                gone = np.zeros(len(block.data) + 1, np.int32)
-                at = _places(batch.column("runs")[row].as_py() or [])
-                gone[at] += 1
-                gone[at + length] -= 1
-                gone = np.cumsum(gone[:-1]) > 0
+                gone = _marked(len(block.data), batch.column("runs")[row].as_py(), length)
                 spans = np.flatnonzero(gone & ~np.concatenate([[False], gone[:-1]]))
                 # A removed run that goes on into the next document is one in each.
                 edge = block.begins[(block.ends > block.begins) & (block.begins > 0)]
