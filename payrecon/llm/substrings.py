@@ -28,6 +28,11 @@ SORTED_STRINGS = 1 << 20  # sorted at once, unless one fingerprint has more
 FOLD = 4  # fingerprints of 32 bits are remembered 16 to a bit
 PARTS = 1024
 NULL_ID = 2**63 - 1
+STORED_LEVEL, SENT_LEVEL = 6, 3  # whole texts are written twice and read three times, segments once
+
+
+def deflate(data: bytes, level: int) -> bytes:
+    return pa.Codec("zstd", compression_level=level).compress(data, asbytes=True)
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -142,7 +147,7 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
         def flush() -> pa.RecordBatch:
             raw = b"".join(texts)
             ends = np.cumsum([len(t) for t in texts]).tolist()
-            return pa.RecordBatch.from_pydict({"block": [number], "ids": [ids], "ends": pa.array([ends], pa.list_(pa.int64())), "text": [pa.compress(raw, "zstd", asbytes=True)]})
+            return pa.RecordBatch.from_pydict({"block": [number], "ids": [ids], "ends": pa.array([ends], pa.list_(pa.int64())), "text": [deflate(raw, STORED_LEVEL)]})
 
         for batch in batches:
             for i, text in zip(batch.column(0), batch.column(1).cast(pa.binary())):
@@ -240,7 +245,7 @@ def _repeated_fingerprints(blocks: DataFrame, length: int, gram: int) -> np.ndar
     return bits
 
 
-SENT = "range long, block long, mark binary, id binary, begin binary, count binary, text binary"
+SENT = "range long, block long, id binary, begin binary, count binary, text binary"
 COPIES = "block long, begin binary, count binary"
 
 
@@ -249,6 +254,12 @@ def _places(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
 
 
+def _joined(begin: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs in order, with those that follow on from each other made one."""
+    new = np.flatnonzero(np.diff(begin, prepend=-1) != np.concatenate([[-1], count[:-1]]))
+    return begin[new], np.add.reduceat(count, new)
+
+
 def _marked(size: int, runs: list[dict] | None, length: int) -> np.ndarray:
     """Which of ``size`` bytes the strings of the given runs cover."""
     change = np.zeros(size + 1, np.int32)
@@ -295,18 +306,23 @@ def _copied_strings(data: np.ndarray, at: np.ndarray, count: np.ndarray, ids: np
     return owner[copy], place[copy] - at[owner[copy]]
 
 
-def _meet(table: pa.Table, length: int) -> pa.Table:
+def _meet(table: pa.Table, length: int, gram: int) -> pa.Table:
     """Runs of copied strings, by block, among all segments of one range of fingerprints."""
     if table.column("range")[0].as_py() < 0:
         return table.select(["block", "begin", "count"])
-    mark, ids, begin, count = ([unpack(x, kind) for x in table.column(name).to_pylist()] for name, kind in (("mark", np.uint32), ("id", np.int64), ("begin", np.int64), ("count", np.int64)))
+    ids, begin, count = ([unpack(x) for x in table.column(name).to_pylist()] for name in ("id", "begin", "count"))
     row = np.repeat(np.arange(len(table)), [len(c) for c in count])
-    hasher, texts, values = Hasher(), [], []
+    hasher, texts, values, marks = Hasher(), [], [], []
     for packed, n in zip(table.column("text"), count):
         end = np.cumsum(n + length - 1)
         texts.append(np.frombuffer(pa.decompress(packed.as_buffer(), int(end[-1]), "zstd"), np.uint8))
-        values.append(hasher.stretches(hasher.prefix(_BYTE[texts[-1]]), end - n - length + 1, end))
-    data, value, mark, ids, begin, count = (np.concatenate(x) for x in (texts, values, mark, ids, begin, count))
+        prefix, first = hasher.prefix(_BYTE[texts[-1]]), end - n - length + 1
+        values.append(hasher.stretches(prefix, first, end))
+        marks.append(np.full(len(n), 2**32 - 1, np.uint32))
+        for place in range(length - gram + 1):  # the fingerprint again, cheaper than sending it
+            part = hasher.stretches(prefix, first + place, first + place + gram) >> np.uint64(32)
+            np.minimum(marks[-1], part.astype(np.uint32), out=marks[-1])
+    data, value, mark, ids, begin, count = (np.concatenate(x) for x in (texts, values, marks, ids, begin, count))
     size = count + length - 1
     at = np.cumsum(size) - size
     copy = _whole_copies(data, at, size, value, ids)
@@ -335,7 +351,7 @@ def _meet(table: pa.Table, length: int) -> pa.Table:
 
 
 def remove_repeated_strings(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, gram: int = 32, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, gram: int = 20, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """(``id_col``, n_bytes, n_removed, n_spans, kept) for every document.
 
@@ -348,7 +364,7 @@ def remove_repeated_strings(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     blocks = cut_lineage(_blocks(texts, block_bytes), "text-blocks")
-    ranges = 1 << max(blocks.count() - 1, 63).bit_length()
+    ranges = 1 << max(blocks.count() // 2, 63).bit_length()
     bits = docs.sparkSession.sparkContext.broadcast(_repeated_fingerprints(blocks, length, gram))
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -366,16 +382,20 @@ def remove_repeated_strings(
             # Copies within the block are settled here and go along as a message to nobody.
             copy = _whole_copies(block.data, begin, size, block.hasher.stretches(block.prefix, begin, begin + size), ids)
             to = np.where(copy, -1 - block.number, (mark >> np.uint32(33 - ranges.bit_length())).astype(np.int64))
-            order = np.lexsort((np.where(copy, begin, mark), to))
+            order = np.argsort(to, kind="stable")
             for p in np.split(order, np.flatnonzero(np.diff(to[order])) + 1):
-                sent = {"range": [to[p[0]]], "block": [block.number], "begin": [pack(begin[p])], "count": [pack(count[p])]}
-                if to[p[0]] >= 0:
-                    text = pa.compress(block.data[_places(begin[p], size[p])].tobytes(), "zstd", asbytes=True)
-                    sent |= {"mark": [pack(mark[p])], "id": [pack(ids[p])], "text": [text]}
+                sent = {"range": [to[p[0]]], "block": [block.number]}
+                if to[p[0]] < 0:
+                    runs = _joined(begin[p], count[p])
+                else:
+                    runs = begin[p], count[p]
+                    text = deflate(block.data[_places(begin[p], size[p])].tobytes(), SENT_LEVEL)
+                    sent |= {"id": [pack(ids[p])], "text": [text]}
+                sent |= {"begin": [pack(runs[0])], "count": [pack(runs[1])]}
                 yield pa.RecordBatch.from_arrays([pa.array(sent.get(f.name, [None]), f.type) for f in schema], schema=schema)
 
-    schema = pa.schema([("range", pa.int64()), ("block", pa.int64()), *((c, pa.binary()) for c in ("mark", "id", "begin", "count", "text"))])
-    met = blocks.mapInArrow(segments, SENT).groupBy("range").applyInArrow(lambda table: _meet(table, length), COPIES)
+    schema = pa.schema([("range", pa.int64()), ("block", pa.int64()), *((c, pa.binary()) for c in ("id", "begin", "count", "text"))])
+    met = blocks.mapInArrow(segments, SENT).groupBy("range").applyInArrow(lambda table: _meet(table, length, gram), COPIES)
     copies = met.groupBy("block").agg(F.collect_list(F.struct("begin", "count")).alias("runs"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
