@@ -24,7 +24,7 @@ from payrecon.session import cut_lineage
 BLOCK_BYTES = 4 << 20
 CHUNK = 1 << 17
 SHALLOW = 48
-SORTED_STRINGS = 1 << 20  # sorted at once, unless one fingerprint has more
+SORTED_STRINGS = 1 << 18  # sorted at once, unless one fingerprint has more
 FOLD = 4  # fingerprints of 32 bits are remembered 16 to a bit
 PARTS = 1024
 NULL_ID = 2**63 - 1
@@ -175,15 +175,16 @@ class Block:
         self.data = np.frombuffer(pa.decompress(batch.column("text")[row].as_py(), size, "zstd", asbytes=True) if size else b"", np.uint8)
         self.hasher = hasher
 
-    def fingerprints(self, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
-        """(starts of strings, their fingerprint): the least hash of the short grams inside.
+    def segments(self, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(start, number of strings, fingerprint) of the runs of strings with one fingerprint.
 
-        Equal strings have equal fingerprints, and neighbours mostly share theirs.
+        That is the least hash of the short grams inside a string: equal strings have
+        equal fingerprints, and neighbours mostly share theirs.
         """
         self.prefix = self.hasher.prefix(_BYTE[self.data])
         count = len(self.data) - length + 1
         if count < 1:
-            return np.zeros(0, np.int64), np.zeros(0, np.uint32)
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
         least = np.empty(count, np.uint32)
         for first in range(0, count, CHUNK):  # small enough for the processor's cache
             places = np.arange(first, min(first + CHUNK, count) + length - gram)
@@ -197,8 +198,10 @@ class Block:
         inside = np.ones(len(least), bool)
         for end in self.ends[:-1]:  # strings that would cross into the next document
             inside[max(end - length + 1, 0) : end] = False
-        at = np.flatnonzero(inside)
-        return at, least[at]
+        begin = np.flatnonzero((inside[1:] != inside[:-1]) | (least[1:] != least[:-1])) + 1
+        begin = np.concatenate([[0], begin])
+        size, kept = np.diff(np.append(begin, len(least))), inside[begin]
+        return begin[kept], size[kept], least[begin[kept]]
 
 
 def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
@@ -214,10 +217,9 @@ def _repeated_fingerprints(blocks: DataFrame, length: int, gram: int) -> np.ndar
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _each_block(batches):
-            at, least = block.fingerprints(length, gram)
-            doc = np.searchsorted(block.ends, at, "right")
-            new = np.flatnonzero((np.diff(least, prepend=np.uint32(0)) != 0) | (np.diff(doc, prepend=-1) != 0))
-            pair = np.unique(least[new].astype(np.uint64) << np.uint64(32) | doc[new].astype(np.uint64))
+            begin, _, mark = block.segments(length, gram)
+            doc = np.searchsorted(block.ends, begin, "right")
+            pair = np.unique(mark.astype(np.uint64) << np.uint64(32) | doc.astype(np.uint64))
             value, count = np.unique((pair >> np.uint64(32)).astype(np.uint32), return_counts=True)
             cuts = np.searchsorted(value, np.arange(PARTS + 1) * share)
             twice = [pack(value[a:b][count[a:b] > 1]) for a, b in zip(cuts[:-1], cuts[1:])]
@@ -323,6 +325,7 @@ def _meet(table: pa.Table, length: int, gram: int) -> pa.Table:
             part = hasher.stretches(prefix, first + place, first + place + gram) >> np.uint64(32)
             np.minimum(marks[-1], part.astype(np.uint32), out=marks[-1])
     data, value, mark, ids, begin, count = (np.concatenate(x) for x in (texts, values, marks, ids, begin, count))
+    del texts, values, marks
     size = count + length - 1
     at = np.cumsum(size) - size
     copy = _whole_copies(data, at, size, value, ids)
@@ -369,12 +372,10 @@ def remove_repeated_strings(
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _each_block(batches):
-            at, least = block.fingerprints(length, gram)
-            first = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(least.astype(np.int64), prepend=-1) != 0))
-            count, mark = np.diff(np.append(first, len(at))), least[first]
+            begin, count, mark = block.segments(length, gram)
             slot = mark >> np.uint32(FOLD)
             hit = (bits.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
-            begin, count, mark = at[first][hit], count[hit], mark[hit]
+            begin, count, mark = begin[hit], count[hit], mark[hit]
             if not len(begin):
                 continue
             size = count + length - 1
