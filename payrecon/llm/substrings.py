@@ -178,17 +178,18 @@ class Block:
     def segments(self, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(start, number of strings, fingerprint) of the runs of strings with one fingerprint.
 
-        That is the least hash of the short grams inside a string: equal strings have
-        equal fingerprints, and neighbours mostly share theirs.
+        It comes from the least hash of the short grams inside a string: equal strings have
+        equal fingerprints, and neighbours mostly share theirs.  A least hash starts with
+        small bits, so its last 32 serve, which are spread evenly.
         """
         self.prefix = self.hasher.prefix(_BYTE[self.data])
         count = len(self.data) - length + 1
         if count < 1:
             return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
-        least = np.empty(count, np.uint32)
+        least = np.empty(count, np.uint64)
         for first in range(0, count, CHUNK):  # small enough for the processor's cache
             places = np.arange(first, min(first + CHUNK, count) + length - gram)
-            part = (self.hasher.stretches(self.prefix, places, places + gram) >> np.uint64(32)).astype(np.uint32)
+            part = self.hasher.stretches(self.prefix, places, places + gram)
             width, span = 1, length - gram + 1
             while width < span:
                 step = min(width, span - width)
@@ -201,7 +202,7 @@ class Block:
         begin = np.flatnonzero((inside[1:] != inside[:-1]) | (least[1:] != least[:-1])) + 1
         begin = np.concatenate([[0], begin])
         size, kept = np.diff(np.append(begin, len(least))), inside[begin]
-        return begin[kept], size[kept], least[begin[kept]]
+        return begin[kept], size[kept], least[begin[kept]].astype(np.uint32)
 
 
 def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
@@ -320,10 +321,10 @@ def _meet(table: pa.Table, length: int, gram: int) -> pa.Table:
         texts.append(np.frombuffer(pa.decompress(packed.as_buffer(), int(end[-1]), "zstd"), np.uint8))
         prefix, first = hasher.prefix(_BYTE[texts[-1]]), end - n - length + 1
         values.append(hasher.stretches(prefix, first, end))
-        marks.append(np.full(len(n), 2**32 - 1, np.uint32))
+        least = np.full(len(n), 2**64 - 1, np.uint64)
         for place in range(length - gram + 1):  # the fingerprint again, cheaper than sending it
-            part = hasher.stretches(prefix, first + place, first + place + gram) >> np.uint64(32)
-            np.minimum(marks[-1], part.astype(np.uint32), out=marks[-1])
+            least = np.minimum(least, hasher.stretches(prefix, first + place, first + place + gram))
+        marks.append(least.astype(np.uint32))
     data, value, mark, ids, begin, count = (np.concatenate(x) for x in (texts, values, marks, ids, begin, count))
     del texts, values, marks
     size = count + length - 1
