@@ -126,6 +126,17 @@ def _best(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, most: int)
     return rows[keep], cols[keep], scores[keep]
 
 
+def covering_margin(distances: list[float], share: float) -> float:
+    """A margin that covers ``share`` of all distances like these, by a safe estimate from the sample.
+
+    The estimate lies 2.33 standard errors above the share, so it holds in 99 of 100 samples;
+    a sample too small to tell gives its largest distance.
+    """
+    n = len(distances)
+    place = math.ceil(n * share + 2.33 * math.sqrt(n * share * (1 - share)))
+    return sorted(distances)[min(place, n) - 1] if n else 0.0
+
+
 def _measured_margin(classes: DataFrame, asked: DataFrame, hashes: CrossPolytope, most: int, recall: float, sample: int) -> float:
     """The margin within which ``recall`` of a query sample's exact neighbours have a bucket.
 
@@ -150,7 +161,7 @@ def _measured_margin(classes: DataFrame, asked: DataFrame, hashes: CrossPolytope
     near = classes.select("rep", "vector").mapInArrow(compare, "query long, rep long, score double, far double").where("query != rep")
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "rep"))
     exact = near.withColumn("place", place).where(F.col("place") < most)
-    return exact.agg(F.percentile("far", F.lit(recall))).first()[0] or 0.0
+    return covering_margin([r["far"] for r in exact.select("far").collect()], recall)
 
 
 def nearest_vectors(
@@ -171,9 +182,9 @@ def nearest_vectors(
     Nearness is the inner product in double precision, largest first, ties to the smaller
     id.  Every vector is indexed.  About ``recall`` of the true neighbours are found, a
     share that holds at any size, since the search margin is measured on
-    ``sample_queries`` queries against the whole table.  Buckets take more axes as the
+    ``sample_queries`` queries against the whole table, with room for the sample's error.  Buckets take more axes as the
     table grows, so that they hold about ``bucket_rows`` vectors; larger ones are compared
-    in blocks by separate tasks.  Of a table that is one block, all neighbours are found.
+    in blocks by separate tasks.
 
     Null, empty and zero vectors, those with null or non-finite parts and rows without an
     id take no part; vectors of different lengths never meet.  Equal vectors are indexed
@@ -192,7 +203,7 @@ def nearest_vectors(
     many = classes.count()
     depth = max(1, math.ceil(math.log(max(many / bucket_rows, 1)) / math.log(axes)))
     hashes = CrossPolytope(tables, depth, seed)
-    margin = _measured_margin(classes, asked, hashes, most, recall if many > block_rows else 1.0, sample_queries)
+    margin = _measured_margin(classes, asked, hashes, most, recall, sample_queries)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -64,6 +64,14 @@ def test_recall_of_a_larger_table(spark, bucket_rows):
     assert hits >= 0.9 * sum(map(len, want.values()))
 
 
+def test_neighbours_do_not_depend_on_the_size_of_a_block(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, v.tolist(), "") for i, v in enumerate(rng.normal(size=(1500, 24)))]
+    df = spark.createDataFrame(rows, SCHEMA)
+    one, many = (found(nearest_vectors(df, F.col("vec_id") % 10 == 0, block_rows=b)) for b in (1500, 1499))
+    assert one == many
+
+
 def test_no_vectors_and_no_queries(spark):
     assert nearest_vectors(spark.createDataFrame([], SCHEMA), F.col("vec_id") >= 0).count() == 0
     assert nearest_vectors(spark.createDataFrame([(1, [1.0], "")], SCHEMA), F.col("vec_id") > 5).count() == 0
