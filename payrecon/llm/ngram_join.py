@@ -5,10 +5,13 @@ are similar enough must meet in one of each text's first columns, when every tex
 its columns in one common order, rare ones first.  The product runs over those columns
 only: per pair it accumulates the shared columns, and drops pairs that the two sizes or
 the columns left over rule out.  Surviving pairs are counted exactly on their full rows.
+Near copies share dozens of columns that hold the same texts; those become one column
+with a weight, so the product handles a few rows a text instead of a quarter of its n-grams.
 
 A column may hold very many near copies.  They are first compared with a few hubs, round
 after round, so that nearly all of them already share a component; only pairs of different
 components are multiplied out, which finds every link that can still join components.
+Of those pairs a component tries a few first: most are settled once it is joined.
 """
 
 from __future__ import annotations
@@ -29,7 +32,9 @@ FILTER_BITS = 27
 HUBS = 6
 HUBS_TRIED = 3
 PRODUCTS_PER_COLUMN = 4  # pairs multiplied out per row cost less than another round
-COLUMNS_PER_BLOCK = 2_000_000
+COLUMNS_PER_BLOCK = 1_000_000
+GRAMS_HELD = 2_000_000
+FIRST_TRIES = 16
 SPARE = 40  # pairs are tried on one more column for so many that they must share
 
 
@@ -52,18 +57,18 @@ def _set_key(grams: np.ndarray) -> int:
 
 
 def _text_sets(docs: DataFrame, n: int) -> DataFrame:
-    """(doc, key, size) of every document, and n-grams met more than once within a task."""
+    """(doc, key, size, mark) of every document, and n-grams met more than once within a task."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, seen, waiting = Hasher(), set(), []
+        hasher, seen, waiting, held = Hasher(), set(), [], 0
 
         def common() -> pa.RecordBatch:
             gram, count = np.unique(np.concatenate(waiting), return_counts=True)
             gram, count = gram[count > 1], count[count > 1]
             nothing = pa.nulls(len(gram), pa.int64())
-            return pa.RecordBatch.from_arrays([nothing, pa.array(gram.view(np.int64)), pa.array(count), pa.array(np.ones(len(gram), bool))], names)
+            return pa.RecordBatch.from_arrays([nothing, pa.array(gram.view(np.int64)), pa.array(count), nothing, pa.array(np.ones(len(gram), bool))], names)
 
-        names = ["doc", "key", "size", "is_gram"]
+        names = ["doc", "key", "size", "mark", "is_gram"]
         for batch in batches:
             keys, sizes = [], []
             for grams in shingle_sets(batch.column(1), n, hasher):
@@ -72,14 +77,15 @@ def _text_sets(docs: DataFrame, n: int) -> DataFrame:
                 if len(grams) and keys[-1] not in seen:
                     seen.add(keys[-1])
                     waiting.append(grams)
-                    if len(waiting) >= 20_000:
+                    held += len(grams)
+                    if held >= GRAMS_HELD:
                         yield common()
-                        waiting = []
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(np.zeros(len(keys), bool))], names)
+                        waiting, held = [], 0
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), batch.column(2), pa.array(np.zeros(len(keys), bool))], names)
         if waiting:
             yield common()
 
-    return docs.mapInArrow(read, "doc long, key long, size long, is_gram boolean")
+    return docs.mapInArrow(read, "doc long, key long, size long, mark long, is_gram boolean")
 
 
 def _common_levels(grams: DataFrame, most: int = 1_000_000) -> np.ndarray:
@@ -128,11 +134,27 @@ def _unpack(data: pa.Scalar, count: int, kind) -> np.ndarray:
 SHARED = "gram long, node long, size int, place int"
 
 
+def _merged(gram: np.ndarray, node: np.ndarray, size: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Make columns that hold the same texts one, named by a hash of those, with its weight.
+
+    Rows come in order of their columns.  Each text keeps its first place among them.
+    """
+    begins = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]])[: len(gram)])
+    count = np.diff(begins, append=len(gram))
+    texts = np.repeat(mix(np.add.reduceat(mix(node.view(np.uint64)), begins)), count) if len(gram) else gram
+    order = np.lexsort((node, texts))
+    texts, node, size, place = texts[order], node[order], size[order], place[order]
+    begins = np.flatnonzero(np.concatenate([[True], (texts[1:] != texts[:-1]) | (node[1:] != node[:-1])])[: len(gram)])
+    first = np.minimum.reduceat(place, begins) if len(gram) else place
+    return texts[begins], node[begins], size[begins], first, np.diff(begins, append=len(gram))
+
+
 def _rare_columns(docs: DataFrame, n: int, percent: int, levels, hot: int, blocks: int) -> DataFrame:
     """The columns, below level ``hot``, that several texts share.
 
     The matrix is cut into ``blocks`` ranges of n-grams.  A task packs its part of each
-    range, and one group per range finds the columns with more than one text.
+    range, and one group per range finds the columns with more than one text.  Columns
+    that hold the same texts come back as one, ``weight`` telling how many they were.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,12 +209,14 @@ def _rare_columns(docs: DataFrame, n: int, percent: int, levels, hot: int, block
         gram, node, size, place = gram[new], node[new], size[new], place[new]
         _, count = np.unique(gram, return_counts=True)
         many = np.repeat(count, count) > 1
-        return pa.table([pa.array(c[many]) for c in (gram.view(np.int64), node, size, place)], ["gram", "node", "size", "place"])
+        gram, node, size, place, weight = _merged(*(c[many] for c in (gram, node, size, place)))
+        return pa.table([pa.array(c) for c in (gram.view(np.int64), node, size, place, weight)], ["gram", "node", "size", "place", "weight"])
 
     packed = ["gram", "row", "place", "node", "size"]
     schema = pa.schema([("block", pa.int32()), ("columns", pa.int32()), ("rows", pa.int32()), *((c, pa.binary()) for c in packed)])
     cut = docs.select("text").mapInArrow(read, "block int, columns int, rows int, " + ", ".join(f"{c} binary" for c in packed))
-    return cut.groupBy("block").applyInArrow(meet, SHARED)
+    met = cut.groupBy("block").applyInArrow(meet, f"{SHARED}, weight long")
+    return met.groupBy("gram", "node").agg(F.first("size").alias("size"), F.min("place").alias("place"), F.sum("weight").alias("weight"))
 
 
 def _hot_columns(docs: DataFrame, n: int, percent: int, levels, hot: int) -> DataFrame:
@@ -211,47 +235,51 @@ def _hot_columns(docs: DataFrame, n: int, percent: int, levels, hot: int) -> Dat
                 node, size = (np.array([p[i] for p in parts], np.int64)[row] for i in (1, 2))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (gram.view(np.int64), node, size.astype(np.int32), place)], ["gram", "node", "size", "place"])
 
-    return docs.select("text").mapInArrow(read, SHARED).distinct()
+    return docs.select("text").mapInArrow(read, SHARED).distinct().withColumn("weight", F.lit(1).cast("long"))
 
 
-def _node_filter(nodes: DataFrame) -> np.ndarray:
-    """A bitmap that holds the hash range of every given node: 16 MB whatever their number."""
-    slot = F.shiftrightunsigned("node", 64 - FILTER_BITS) + 1
-    rows = nodes.groupBy(F.bitmap_bucket_number(slot).alias("b")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
+def _mark_filter(marks: DataFrame) -> np.ndarray:
+    """A bitmap that holds the hash range of every given mark: 16 MB whatever their number."""
+    slot = F.shiftrightunsigned("mark", 64 - FILTER_BITS) + 1
+    rows = marks.groupBy(F.bitmap_bucket_number(slot).alias("b")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
     bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     for r in rows:
         bits[(r["b"] - 1) * 4096 : r["b"] * 4096] = np.frombuffer(r["bits"], np.uint8)
     return bits
 
 
-def _node_texts(docs: DataFrame, n: int, nodes: DataFrame) -> DataFrame:
-    """(node, packed, bytes): the compressed text of each given node, far smaller than its n-grams."""
-    wanted = docs.sparkSession.sparkContext.broadcast(_node_filter(nodes))
+def _node_texts(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(node, text) of each node in ``pairs``: its compressed text, far smaller than its n-grams.
+
+    Texts are found by their marks, so that no n-gram is made again to find them.
+    """
+    nodes = pairs.select(F.col("a").alias("key")).distinct().union(pairs.select("b").distinct()).distinct()
+    marks = cut_lineage(sets.join(nodes, "key").groupBy(F.col("key").alias("node")).agg(F.min("mark").alias("mark")), "node-marks")
+    wanted = docs.sparkSession.sparkContext.broadcast(_mark_filter(marks))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, seen, bits = Hasher(), set(), wanted.value
+        seen, bits = set(), wanted.value
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                texts, found = batch.column(0).slice(start, 500), []
-                for row, grams in enumerate(shingle_sets(texts, n, hasher)):
-                    if not len(grams) or (key := _set_key(grams)) in seen:
-                        continue
-                    slot = (key & (1 << 64) - 1) >> (64 - FILTER_BITS)
-                    if bits[slot >> 3] >> (slot & 7) & 1:
+            mark = batch.column(1).to_numpy()
+            slot = mark.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+            rows = np.flatnonzero(bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
+            for start in range(0, len(rows), 500):
+                found = []
+                for row in rows[start : start + 500].tolist():
+                    if (key := int(mark[row])) not in seen and batch.column(0)[row].is_valid:
                         seen.add(key)
-                        text = texts[row].as_buffer()
-                        found.append({"node": key, "packed": pa.compress(text, "zstd", asbytes=True), "bytes": text.size})
+                        text = batch.column(0)[row].as_buffer()
+                        found.append({"mark": key, "packed": pa.compress(text, "zstd", asbytes=True), "bytes": text.size})
                 yield pa.RecordBatch.from_pylist(found, schema)
 
-    schema = pa.schema([("node", pa.int64()), ("packed", pa.binary()), ("bytes", pa.int64())])
-    found = docs.select("text").mapInArrow(read, "node long, packed binary, bytes long")
-    return found.join(nodes, "node", "left_semi").groupBy("node").agg(F.first(F.struct("packed", "bytes")).alias("text"))
+    schema = pa.schema([("mark", pa.int64()), ("packed", pa.binary()), ("bytes", pa.int64())])
+    found = docs.select("text", "mark").mapInArrow(read, "mark long, packed binary, bytes long")
+    texts = found.join(marks, "mark").groupBy("node").agg(F.first(F.struct("packed", "bytes")).alias("text"))
+    return cut_lineage(texts, "node-texts")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Those pairs (a, b) whose exact overlap reaches the threshold."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = cut_lineage(_node_texts(docs, n, nodes), "node-texts")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -273,9 +301,38 @@ def _linked(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFram
     return pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y").mapInArrow(count, "a long, b long")
 
 
+def _joining_links(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links among ``pairs`` (a, b, and their components x, y) that join all components which any link joins.
+
+    Every component tries a few pairs, then four times as many; a pair is left out only
+    when other links have already joined its two components.
+    """
+    links, tries = None, FIRST_TRIES
+    while True:
+
+        def some(side: str) -> DataFrame:
+            rank = F.row_number().over(Window.partitionBy(side).orderBy(F.xxhash64("a", "b"), "a", "b"))
+            return pairs.withColumn("rank", rank).where(F.col("rank") <= tries).drop("rank")
+
+        tried = cut_lineage(some("x").union(some("y")).distinct(), "tried-pairs")
+        found = cut_lineage(_linked(tried.select("a", "b"), texts, n, percent), "other-links")
+        links = links.unionByName(found) if links else found
+        pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        if pairs.isEmpty():
+            return links
+        joined = connected_components(tried.join(found, ["a", "b"]), "x", "y")
+        for side in ("x", "y"):
+            renamed = joined.select(F.col("node").alias(side), "component")
+            pairs = pairs.join(renamed, side, "left").select("a", "b", *(F.coalesce("component", c).alias(c) if c == side else c for c in ("x", "y")))
+        pairs = cut_lineage(pairs.where("x != y"), "other-pairs")
+        if pairs.isEmpty():
+            return links
+        tries *= 4
+
+
 def _closest_hubs(met: DataFrame) -> DataFrame:
     """Pairs (a, b) of each text with the few hubs that share most columns with it."""
-    counted = met.groupBy("node", "hub").agg(F.count("*").alias("n"))
+    counted = met.groupBy("node", "hub").agg(F.sum("weight").alias("n"))
     best = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "hub"))
     near = counted.withColumn("best", best).where(F.col("best") <= HUBS_TRIED)
     return near.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
@@ -285,7 +342,7 @@ def _mixed_columns(placed: DataFrame) -> DataFrame:
     """The columns that hold texts of several components, each row with its share of the pairs between those."""
     by_part = placed.groupBy("gram", "part").agg(F.count("*").alias("n"))
     mixed = by_part.groupBy("gram").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same")).where("n * n > same")
-    return placed.join(mixed, "gram").select("gram", "node", "size", "place", "known", "part", ((F.col("n") - F.col("same") / F.col("n")) / 2).alias("products"))
+    return placed.join(mixed, "gram").select("gram", "node", "size", "place", "weight", "known", "part", ((F.col("n") - F.col("same") / F.col("n")) / 2).alias("products"))
 
 
 def _hubs_elsewhere(placed: DataFrame, turn: int) -> DataFrame:
@@ -296,7 +353,7 @@ def _hubs_elsewhere(placed: DataFrame, turn: int) -> DataFrame:
     two = first.groupBy("gram").agg(*(F.max(F.when(F.col("k") == k, F.struct("part", "h"))).alias(name) for k, name in ((1, "one"), (2, "two"))))
     hub = F.when(F.col("part") == F.col("one.part"), F.col("two.h")).otherwise(F.col("one.h"))
     joined = placed.join(two, "gram").withColumn("h", hub)
-    return joined.select("node", "size", "place", F.col("h.node").alias("hub"), F.col("h.size").alias("hub_size"), F.col("h.place").alias("hub_place"))
+    return joined.select("node", "size", "place", "weight", F.col("h.node").alias("hub"), F.col("h.size").alias("hub_size"), F.col("h.place").alias("hub_place"))
 
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 75, hot: int = 13) -> DataFrame:
@@ -309,7 +366,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     come back once each.  N-grams in 2 ** ``hot`` texts or more are spread over all tasks.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("mark"))
     read = cut_lineage(_text_sets(texts, n), "text-sets")
     sets = read.where("not is_gram")
     levels = spark.sparkContext.broadcast(_common_levels(read.where("is_gram")))
@@ -337,7 +394,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     # Texts try hubs of other components for as long as that saves much of what is left to multiply out.
     # Originals hold few n-grams of their own, so texts that share most of their columns make good hubs.
-    known = shared.groupBy("node").agg((F.count("*") * 20 / F.first("size")).cast("int").alias("known"))
+    known = shared.groupBy("node").agg((F.sum("weight") * 20 / F.first("size")).cast("int").alias("known"))
     parts, columns = cut_lineage(known.withColumn("part", F.col("node")), "text-parts"), shared
     links, tried, turn, before = None, None, 0, None
     while True:
@@ -347,7 +404,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             break
         pairs = _closest_hubs(_hubs_elsewhere(placed, turn).where(possible("hub")))
         pairs = cut_lineage(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "hub-pairs")
-        found = cut_lineage(_linked(pairs, texts, n, percent), "hub-links")
+        found = cut_lineage(_linked(pairs, _node_texts(texts, sets, pairs), n, percent), "hub-links")
         tried = tried.unionByName(pairs) if tried else pairs
         if found.isEmpty():
             break
@@ -355,7 +412,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         ends = found.join(parts.select(F.col("node").alias("a"), F.col("part").alias("x")), "a").join(parts.select(F.col("node").alias("b"), F.col("part").alias("y")), "b")
         renamed = connected_components(ends, "x", "y").select(F.col("node").alias("part"), "component")
         parts = cut_lineage(parts.join(renamed, "part", "left").select("node", "known", F.coalesce("component", "part").alias("part")), "text-parts")
-        columns = placed.select("gram", "node", "size", "place")
+        columns = placed.select("gram", "node", "size", "place", "weight")
         turn, before = turn + 1, products
 
     # What is left: pairs of different components that meet in a column.
@@ -364,10 +421,11 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     listed = F.ceil(percent * F.greatest("size", "other_size") / 100)
     spare = F.greatest(F.lit(0), F.least(needed("other") - listed, F.floor(needed("other") / SPARE)))
     met = placed.join(other, "gram").where((F.col("part") != F.col("other_part")) & (F.col("node") < F.col("other_node")) & possible("other", spare))
-    met = met.groupBy(F.col("node").alias("a"), F.col("other_node").alias("b")).agg(F.count("*").alias("n"), F.first(spare).alias("spare"))
-    met = met.where("n > spare").select("a", "b")
+    met = met.groupBy(F.col("node").alias("a"), F.col("other_node").alias("b")).agg(F.sum("weight").alias("n"), F.first(spare).alias("spare"), F.first("part").alias("x"), F.first("other_part").alias("y"))
+    met = met.where("n > spare").select("a", "b", "x", "y")
     met = met.join(tried, ["a", "b"], "left_anti") if tried else met
-    more = cut_lineage(_linked(cut_lineage(met, "other-pairs"), texts, n, percent), "other-links")
+    met = cut_lineage(met, "other-pairs")
+    more = _joining_links(met, _node_texts(texts, sets, met), n, percent)
     parts = connected_components(links.unionByName(more) if links else more)
 
     named = sets.join(parts.withColumnRenamed("node", "key"), "key", "left").select("doc", "size", F.coalesce("component", "key").alias("part"))
