@@ -11,7 +11,8 @@ with a weight, so the product handles a few rows a text instead of a quarter of
 A column may hold very many near copies.  They are first compared with a few hubs, round
 after round, so that nearly all of them already share a component; only pairs of different
 components are multiplied out, which finds every link that can still join components.
-Of those pairs a component tries a few first: most are settled once it is joined.
+There a component first shows only a few of its texts in each column, and of the pairs
+that meet it tries a few first: most are settled once it is joined.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ PRODUCTS_PER_COLUMN = 4  # pairs multiplied out per row cost less than another r
 COLUMNS_PER_BLOCK = 1_000_000
 GRAMS_HELD = 2_000_000
 FIRST_TRIES = 16
-SPARE = 40  # pairs are tried on one more column for so many that they must share
+FIRST_SHOWN = 32  # texts of one component that others meet in a column
 
 
 def shingle_sets(texts: pa.Array, n: int, hasher: Hasher) -> Iterator[np.ndarray]:
@@ -356,6 +357,47 @@ def _hubs_elsewhere(placed: DataFrame, turn: int) -> DataFrame:
     return joined.select("node", "size", "place", "weight", F.col("h.node").alias("hub"), F.col("h.size").alias("hub_size"), F.col("h.place").alias("hub_place"))
 
 
+def _needed(prefix: str, percent: int) -> Column:
+    """How many n-grams a text and its ``prefix`` partner must share to link."""
+    return F.ceil(percent * (F.col("size") + F.col(f"{prefix}_size")) / (100 + percent))
+
+
+def _possible(prefix: str, percent: int) -> Column:
+    """Whether the sizes, and the columns from this one on, leave room for the overlap.
+
+    A pair that shares an earlier column was met there with more room.
+    """
+    size, other = F.col("size"), F.col(f"{prefix}_size")
+    room = F.least(size - F.col("place"), other - F.col(f"{prefix}_place")) >= _needed(prefix, percent)
+    return room & (F.least(size, other) * 100 >= F.greatest(size, other) * percent)
+
+
+def _joined(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """The component of each text (node, known, part) once ``links`` have joined some."""
+    ends = links
+    for side, part in (("a", "x"), ("b", "y")):
+        ends = ends.join(parts.select(F.col("node").alias(side), F.col("part").alias(part)), side)
+    renamed = connected_components(ends, "x", "y").select(F.col("node").alias("part"), "component")
+    return cut_lineage(parts.join(renamed, "part", "left").select("node", "known", F.coalesce("component", "part").alias("part")), "text-parts")
+
+
+def _meeting_pairs(placed: DataFrame, percent: int, shown: int) -> DataFrame:
+    """Pairs (a, b) that meet in a column and may link, with their different components (x, y).
+
+    A component shows ``shown`` texts in each column at most.  Past its first columns a
+    text has too few others for a link, so a linked pair shares more than ``least`` of the
+    first ones, and both texts still hold so many from the first column on that they share.
+    """
+    ahead = F.sum("weight").over(Window.partitionBy("node").orderBy(F.desc("place")).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    rank = F.row_number().over(Window.partitionBy("gram", "part").orderBy(F.xxhash64("node"), "node"))
+    few = placed.withColumn("ahead", ahead).withColumn("rank", rank).where(F.col("rank") <= shown)
+    other = few.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "place", "part", "ahead")))
+    least = F.greatest(F.lit(0), _needed("other", percent) - F.ceil(percent * F.greatest("size", "other_size") / 100))
+    apart = (F.col("part") != F.col("other_part")) & (F.col("node") < F.col("other_node"))
+    met = few.join(other, "gram").where(apart & _possible("other", percent) & (F.least("ahead", "other_ahead") > least))
+    return met.select(F.col("node").alias("a"), F.col("other_node").alias("b"), F.col("part").alias("x"), F.col("other_part").alias("y")).distinct()
+
+
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 75, hot: int = 13) -> DataFrame:
     """(``id_col``, n_shingles, component_id) of every document.
 
@@ -378,55 +420,39 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         shared = shared.unionByName(_hot_columns(texts, n, percent, levels, hot))
     shared = cut_lineage(shared, "shared-columns")
 
-    near_size = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
-
-    def possible(prefix: str, spare=0) -> Column:
-        """Whether the sizes, and the columns from this one on, leave room for the overlap less ``spare``.
-
-        A pair that shares an earlier column was met there with more room.
-        """
-        size, other = F.col("size"), F.col(f"{prefix}_size")
-        room = F.least(size - F.col("place"), other - F.col(f"{prefix}_place")) >= needed(prefix) - spare
-        return room & near_size(size, other)
-
-    def needed(prefix: str) -> Column:
-        return F.ceil(percent * (F.col("size") + F.col(f"{prefix}_size")) / (100 + percent))
-
     # Texts try hubs of other components for as long as that saves much of what is left to multiply out.
     # Originals hold few n-grams of their own, so texts that share most of their columns make good hubs.
     known = shared.groupBy("node").agg((F.sum("weight") * 20 / F.first("size")).cast("int").alias("known"))
     parts, columns = cut_lineage(known.withColumn("part", F.col("node")), "text-parts"), shared
-    links, tried, turn, before = None, None, 0, None
+    tried, turn, before = None, 0, None
     while True:
         placed = cut_lineage(_mixed_columns(columns.join(parts, "node")), "mixed-columns")
         rows, products = placed.agg(F.count("*"), F.sum("products")).first()
         if not rows or products <= PRODUCTS_PER_COLUMN * rows or before and products > 0.8 * before:
             break
-        pairs = _closest_hubs(_hubs_elsewhere(placed, turn).where(possible("hub")))
+        pairs = _closest_hubs(_hubs_elsewhere(placed, turn).where(_possible("hub", percent)))
         pairs = cut_lineage(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "hub-pairs")
         found = cut_lineage(_linked(pairs, _node_texts(texts, sets, pairs), n, percent), "hub-links")
         tried = tried.unionByName(pairs) if tried else pairs
         if found.isEmpty():
             break
-        links = links.unionByName(found) if links else found
-        ends = found.join(parts.select(F.col("node").alias("a"), F.col("part").alias("x")), "a").join(parts.select(F.col("node").alias("b"), F.col("part").alias("y")), "b")
-        renamed = connected_components(ends, "x", "y").select(F.col("node").alias("part"), "component")
-        parts = cut_lineage(parts.join(renamed, "part", "left").select("node", "known", F.coalesce("component", "part").alias("part")), "text-parts")
+        parts = _joined(parts, found)
         columns = placed.select("gram", "node", "size", "place", "weight")
         turn, before = turn + 1, products
 
     # What is left: pairs of different components that meet in a column.
-    other = placed.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "place", "part")))
-    # With ``spare`` more columns than one common column needs, a linked pair meets in ``spare`` + 1 of them.
-    listed = F.ceil(percent * F.greatest("size", "other_size") / 100)
-    spare = F.greatest(F.lit(0), F.least(needed("other") - listed, F.floor(needed("other") / SPARE)))
-    met = placed.join(other, "gram").where((F.col("part") != F.col("other_part")) & (F.col("node") < F.col("other_node")) & possible("other", spare))
-    met = met.groupBy(F.col("node").alias("a"), F.col("other_node").alias("b")).agg(F.sum("weight").alias("n"), F.first(spare).alias("spare"), F.first("part").alias("x"), F.first("other_part").alias("y"))
-    met = met.where("n > spare").select("a", "b", "x", "y")
-    met = met.join(tried, ["a", "b"], "left_anti") if tried else met
-    met = cut_lineage(met, "other-pairs")
-    more = _joining_links(met, _node_texts(texts, sets, met), n, percent)
-    parts = connected_components(links.unionByName(more) if links else more)
+    shown = FIRST_SHOWN
+    while rows:
+        met = _meeting_pairs(placed, percent, shown)
+        met = cut_lineage(met.join(tried, ["a", "b"], "left_anti") if tried else met, "other-pairs")
+        if not met.isEmpty():
+            parts = _joined(parts, _joining_links(met, _node_texts(texts, sets, met), n, percent))
+            tried = tried.unionByName(met.select("a", "b")) if tried else met.select("a", "b")
+        if placed.groupBy("gram", "part").count().where(F.col("count") > shown).isEmpty():
+            break
+        placed = cut_lineage(_mixed_columns(placed.select("gram", "node", "size", "place", "weight").join(parts, "node")), "mixed-columns")
+        rows, shown = placed.count(), shown * 16
+    parts = parts.select("node", F.col("part").alias("component"))
 
     named = sets.join(parts.withColumnRenamed("node", "key"), "key", "left").select("doc", "size", F.coalesce("component", "key").alias("part"))
     first = named.where("part is not null").groupBy("part").agg(F.min("doc").alias("component_id"))

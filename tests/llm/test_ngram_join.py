@@ -39,3 +39,22 @@ def test_a_crowd_of_near_copies_is_joined_by_few_comparisons(spark, monkeypatch)
     got = {r["doc_id"]: r["component_id"] for r in ngram_join.jaccard_components(docs).collect()}
     assert got == dict(enumerate(group)) and len(pairs) > 1400
     assert sum(tried) < 60 * 59 / 2 / 3
+
+
+def test_a_text_meets_few_members_of_a_crowded_component(spark):
+    # One column holds a component of 200 texts and two texts of their own.
+    rows = [(7, i, 100, 0, 30, 0) for i in range(200)] + [(7, i, 100, 0, 30, i) for i in (200, 201)]
+    placed = spark.createDataFrame(rows, "gram long, node long, size int, place int, weight long, part long")
+    met = [(r["a"], r["b"]) for r in ngram_join._meeting_pairs(placed, 75, 5).collect()]
+    assert len(met) == len(set(met)) == 2 * 5 + 1 and (200, 201) in met
+    assert ngram_join._meeting_pairs(placed, 75, 200).count() == 2 * 200 + 1
+
+
+def test_links_are_found_however_few_texts_a_component_shows(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "FIRST_SHOWN", 1)
+    words = [f"w{k}" for k in range(120)]
+    # A chain: neighbours agree in enough n-grams, texts two steps apart do not.
+    texts = [" ".join([f"new{k}" for k in range(12 * i)] + words[12 * i :]) for i in range(6)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, "alone in this table of texts"])], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in ngram_join.jaccard_components(docs).collect()}
+    assert got == {i: 0 for i in range(6)} | {6: 6}
